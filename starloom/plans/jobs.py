@@ -309,3 +309,21 @@ def run_etl(spark: SparkSession, location: str) -> DataFrame:
 
 def load_warehouse(spark: SparkSession, location: str) -> DataFrame:
     return load_warehouse_into(spark, location, scratch_location(spark, "warehouse"))
+
+
+# --- models ------------------------------------------------------------------------------
+
+def subscription_propensity(spark: SparkSession, location: str) -> DataFrame:
+    """Scores of calls from the cut-off on; the fitted model is stored beside them."""
+    from starloom.plans import models
+
+    base = scratch_location(spark, "propensity")
+    scores, _ = models.subscription_propensity(_contacts(spark, location), model_path=f"{base}/model")
+    scores.write.parquet(f"{base}/scores")
+    return spark.read.parquet(f"{base}/scores")
+
+
+def client_segments(spark: SparkSession, location: str) -> DataFrame:
+    from starloom.plans import models
+
+    return models.client_segments(_contacts(spark, location))
