@@ -2,8 +2,8 @@
 
 A global ``row_number()`` window runs in a single task. Instead the rows are range-sorted
 across partitions, tagged with ``monotonically_increasing_id`` (partition index in the
-upper bits, row position in the lower 33 bits), and materialised with a reliable
-checkpoint so that the sampled range bounds cannot change on recomputation. The per
+upper bits, row position in the lower 33 bits), and materialised as a table in the shared
+checkpoint folder so that the sampled range bounds cannot change on recomputation. The per
 partition row counts (one row per partition, so their size is bounded by the partition
 count, not the data) become cumulative offsets that are broadcast back.
 
@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.session import checkpoint_dir
+from starloom.session import materialize
 
 _ROW_BITS = 33
 
@@ -32,14 +32,12 @@ def sort_key(c: Column, descending: bool = False) -> Column:
 def with_dense_key(df: DataFrame, key_name: str, order_by: Sequence[Column], seed: int = 17) -> DataFrame:
     """Prepend ``key_name`` = 1..n following ``order_by`` (Columns with their direction).
 
-    The result is checkpointed; an empty input gives an empty result.
+    The sorted, tagged rows are materialised once; an empty input gives an empty result.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
     columns = df.columns
     ordered = df.orderBy(*order_by, F.rand(seed))
     tagged = ordered.withColumn("_row_id", F.monotonically_increasing_id())
-    snap = tagged.checkpoint(eager=True)
+    snap = materialize(tagged, f"keys-{key_name}")
     part = F.shiftright(F.col("_row_id"), _ROW_BITS)
     counts = snap.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

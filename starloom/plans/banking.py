@@ -137,15 +137,25 @@ def with_boolean_default(df: DataFrame, on_invalid: str | None = "raise") -> Dat
 def dim_banking_client(clean: DataFrame, validate: bool = True) -> DataFrame:
     """The client dimension: one row per demographic profile with ``client_skey`` 1..n in
     profile order (nulls last, false before true). Fails on null, over-long, non-boolean
-    or duplicate profiles."""
-    profiles = client_profiles(clean)
+    or duplicate profiles.
+
+    Keys are assigned first (which materialises the profiles once); the checks then read
+    that small checkpointed table instead of cleaning the contacts again.
+    """
+    profiles = client_profiles(clean).withColumn("_default_text", col("default"))
+    typed = with_boolean_default(profiles, None)
+    keyed = with_dense_key(typed, "client_skey", [sort_key(col(c)) for c in PROFILE_COLUMNS])
     if validate:
         # Length, boolean-text and null rules apply to the raw text; uniqueness after the
         # default becomes boolean (so "yes" and "y" collide).
-        assert_valid({"raw": (profiles, _without_unique(DIM_BANKING_CLIENT))})
-        assert_valid({"converted": (with_boolean_default(profiles, None), _only_unique(DIM_BANKING_CLIENT))})
-    typed = with_boolean_default(profiles)
-    return with_dense_key(typed, "client_skey", [sort_key(col(c)) for c in PROFILE_COLUMNS])
+        raw_text = keyed.select(*[col(c) for c in PROFILE_COLUMNS[:-1]], col("_default_text").alias("default"))
+        assert_valid(
+            {
+                "raw": (raw_text, _without_unique(DIM_BANKING_CLIENT)),
+                "converted": (keyed.drop("_default_text"), _only_unique(DIM_BANKING_CLIENT)),
+            }
+        )
+    return keyed.select("client_skey", *PROFILE_COLUMNS)
 
 
 def _without_unique(spec: TableSpec) -> TableSpec:
@@ -196,10 +206,9 @@ def campaign_rows(clean: DataFrame) -> DataFrame:
 def fact_banking_campaign(clean: DataFrame, validate: bool = True) -> DataFrame:
     """One row per contact: the nine loaded measures, eight declared columns left null and
     ``campaign_skey`` 1..n ordered by the measures (tied rows are identical)."""
-    rows = campaign_rows(clean)
+    keyed = with_dense_key(campaign_rows(clean), "campaign_skey", [sort_key(col(c)) for c in CAMPAIGN_MEASURES])
     if validate:
-        assert_valid({"fact": (rows, FACT_BANKING_CAMPAIGN)})
-    keyed = with_dense_key(rows, "campaign_skey", [sort_key(col(c)) for c in CAMPAIGN_MEASURES])
+        assert_valid({"fact": (keyed, FACT_BANKING_CAMPAIGN)})
     return conform(keyed, FACT_BANKING_CAMPAIGN)
 
 

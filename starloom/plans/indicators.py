@@ -105,9 +105,10 @@ def indicator_rows(flat: DataFrame) -> DataFrame:
 
 
 def _dimension(rows: DataFrame, spec: TableSpec, code: str, validate: bool) -> DataFrame:
+    keyed = with_dense_key(rows, spec.surrogate_key, [sort_key(col(code))])
     if validate:
-        assert_valid({spec.name: (rows, spec)})
-    return conform(with_dense_key(rows, spec.surrogate_key, [sort_key(col(code))]), spec)
+        assert_valid({spec.name: (keyed, spec)})
+    return conform(keyed, spec)
 
 
 def dim_country(flat: DataFrame, validate: bool = True) -> DataFrame:

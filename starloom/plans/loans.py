@@ -158,10 +158,10 @@ def school_rows(clean: DataFrame) -> DataFrame:
 def dim_school(clean: DataFrame, validate: bool = True) -> DataFrame:
     """Schools with at least one quarter, keyed 1..n by ope_id; fails on a repeated or
     over-long id or over-long text."""
-    rows = school_rows(clean)
+    keyed = with_dense_key(school_rows(clean), "school_skey", [sort_key(col("ope_id"))])
     if validate:
-        assert_valid({"dim_school": (rows, DIM_SCHOOL)})
-    return conform(with_dense_key(rows, "school_skey", [sort_key(col("ope_id"))]), DIM_SCHOOL)
+        assert_valid({"dim_school": (keyed, DIM_SCHOOL)})
+    return conform(keyed, DIM_SCHOOL)
 
 
 def loan_rows(clean: DataFrame) -> DataFrame:
@@ -171,10 +171,9 @@ def loan_rows(clean: DataFrame) -> DataFrame:
 def fact_student_loan(clean: DataFrame, validate: bool = True) -> DataFrame:
     """One row per clean row keyed 1..n by (ope_id, academic_year, quarter_n); fails on a
     missing metric, a repeated key or a value that does not fit."""
-    rows = loan_rows(clean)
+    keyed = with_dense_key(loan_rows(clean), "loan_agg_skey", [sort_key(col(c)) for c in ("ope_id", "academic_year", "quarter_n")])
     if validate:
-        assert_valid({"fact_student_loan": (rows, FACT_STUDENT_LOAN)})
-    keyed = with_dense_key(rows, "loan_agg_skey", [sort_key(col(c)) for c in ("ope_id", "academic_year", "quarter_n")])
+        assert_valid({"fact_student_loan": (keyed, FACT_STUDENT_LOAN)})
     return conform(keyed, FACT_STUDENT_LOAN)
 
 

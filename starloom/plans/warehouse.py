@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starloom.operators import contracts
 from starloom.operators.contracts import ColumnSpec, TableSpec
 from starloom.plans import banking, indicators, loans
-from starloom.session import checkpoint_dir
+from starloom.session import materialize
 from starloom.sources.sinks import FULL_REFRESH, exists, load_tables
 
 REPORT_MARKETING_METRICS = TableSpec(
@@ -62,8 +62,12 @@ class CleanSources:
     leaves: DataFrame
 
     def materialized(self) -> "CleanSources":
-        checkpoint_dir(self.contacts.sparkSession)
-        return CleanSources(*(d.checkpoint(eager=True) for d in (self.contacts, self.loans, self.leaves)))
+        """Each cleaned source written once to the shared checkpoint folder and read back."""
+        return CleanSources(
+            materialize(self.contacts, "clean-contacts"),
+            materialize(self.loans, "clean-loans"),
+            materialize(self.leaves, "clean-leaves"),
+        )
 
 
 def clean_sources(sources: dict[str, DataFrame]) -> CleanSources:

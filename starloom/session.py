@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -31,3 +31,16 @@ def scratch_location(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder (not created)."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/starloom/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts lineage like a reliable checkpoint (the copy survives the loss of an
+    executor) but computes the plan only once: an RDD checkpoint of an uncached plan
+    runs it twice, once to count and once to write. Parquet is also columnar and
+    compressed, so later scans read only the columns they need.
+    """
+    path = scratch_location(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
