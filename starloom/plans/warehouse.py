@@ -95,7 +95,7 @@ def unchecked_tables(c: CleanSources) -> dict[str, tuple[DataFrame, TableSpec]]:
 
 
 def _for_unique(tables: dict[str, tuple[DataFrame, TableSpec]]) -> dict[str, tuple[DataFrame, TableSpec]]:
-    """Uniqueness is judged after conversion: the client default as a boolean."""
+    """Uniqueness is decided after conversion: the client default as a boolean."""
     out = dict(tables)
     df, spec = out["dim_banking_client"]
     out["dim_banking_client"] = (banking.with_boolean_default(df, None), spec)

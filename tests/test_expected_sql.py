@@ -1,4 +1,4 @@
-"""Each job with a reference statement returns the same multiset of rows as DuckDB.
+"""Each job with an expected-result statement returns the same multiset of rows as DuckDB.
 
 Runs on the small tables and on the copy with nulls, repeated rows and repeated keys.
 On that copy some warehouse tables break their contract (a country code with two names,
@@ -12,10 +12,10 @@ import pytest
 
 from starloom.operators.contracts import ContractViolation
 from starloom.plans import jobs
-from starloom.plans.reference_sql import reference_sql
+from starloom.plans.expected_sql import expected_sql
 from tests.compare import diff, duckdb_rows, same_rows, spark_rows
 
-STATEMENTS = reference_sql()
+STATEMENTS = expected_sql()
 
 
 def _violations_reported(spark, location: str) -> int:
@@ -28,7 +28,7 @@ def _violations_reported(spark, location: str) -> int:
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_matches_reference_sql(spark, data_dir, name, folder):
+def test_matches_expected_sql(spark, data_dir, name, folder):
     location = f"{data_dir}/{folder}"
     try:
         got = spark_rows(getattr(jobs, name)(spark, location))
