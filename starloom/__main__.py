@@ -1,6 +1,6 @@
 """Application entry point of the nightly load.
 
-    spark-submit --conf spark.checkpoint.dir=<shared folder> -m starloom SOURCE TARGET
+    spark-submit --conf spark.checkpoint.dir=<shared folder> --py-files starloom.zip starloom/__main__.py SOURCE TARGET
 
 or ``python -m starloom SOURCE TARGET``: reads the three raw sources under SOURCE, checks
 the eight warehouse tables, refreshes them under TARGET and prints one line per table.
