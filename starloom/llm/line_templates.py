@@ -26,12 +26,13 @@ from starloom.session import materialize
 
 FIELD = "<*>"
 _VARIABLE = re.compile(r"(?<!\S)[^\s0-9]*+[0-9]\S*")
+_DIGIT = re.compile("[0-9]")
 LEADING = 2
 
 
 def masked(line: str) -> str:
     """The line with one space between tokens and a field for each token with a digit."""
-    return " ".join(_VARIABLE.sub(FIELD, line).split())
+    return " ".join((_VARIABLE.sub(FIELD, line) if _DIGIT.search(line) else line).split())
 
 
 def line_key(line: str) -> int:
@@ -64,16 +65,20 @@ class TemplateTree:
         if leaf != self.leaf:
             self.leaf, self.by_token = leaf, {}
         tokens = line.split(" ")
-        shared = Counter(n for place in enumerate(tokens) for n in self.by_token.get(place, ()))
-        best, common = max(shared.items(), key=lambda x: (x[1], -x[0]), default=(-1, 0))
-        if best < 0 or common < self.similarity * len(tokens):
+        shared: dict[int, int] = {}
+        places = list(enumerate(tokens))[LEADING:]
+        for place in places:
+            for n in self.by_token.get(place, ()):
+                shared[n] = shared.get(n, 0) + 1
+        best = max(shared, key=lambda n: (shared[n], -n), default=None)
+        if best is None or shared[best] + LEADING < self.similarity * len(tokens):
             best = len(self.templates)
             self.templates.append(tokens)
-            for place in enumerate(tokens):
+            for place in places:
                 self.by_token.setdefault(place, []).append(best)
             return best
         template = self.templates[best]
-        for i, token in enumerate(tokens):
+        for i, token in places:
             if template[i] != token and template[i] != FIELD:
                 self.by_token[i, template[i]].remove(best)
                 template[i] = FIELD
@@ -130,7 +135,7 @@ def recurring_lines(documents: DataFrame, *, min_documents: int, similarity: flo
             yield close_leaf()
 
     by = ["leaf", "line", "before"]
-    counts = _line_counts(documents).repartitionByRange(*by).sortWithinPartitions(*by)
+    counts = materialize(_line_counts(documents), "line-counts").repartitionByRange(*by).sortWithinPartitions(*by)
     parsed = materialize(counts.mapInArrow(parse, "template long, line long, before long, documents long"), "lines")
     surroundings = parsed.groupBy("template", "before").agg(F.sum("documents").alias("n"))
     totals = surroundings.groupBy("template").agg(F.sum("n").alias("n"), F.count("*").alias("surroundings"))

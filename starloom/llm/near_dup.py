@@ -8,8 +8,8 @@ pairs, the full sets confirm them, and connected documents form a group.
 
 Documents with equal sets are merged before anything is compared. In a band's bucket the
 members are first compared with one of them, which settles groups of copies in one step
-per member; afterwards only members that are still in different groups are compared with
-each other.
+per member. While many pairs would be left, another member is drawn and compared with the
+other groups; in the end only members of different groups are compared with each other.
 """
 
 from __future__ import annotations
@@ -26,6 +26,9 @@ from starloom.session import materialize
 
 REGISTERS = 97  # prime, so that a start and a stride give a permutation of the registers
 BANDS, ROWS = 24, 4
+#: Further members of a crowded bucket that are compared with all of its other groups
+#: before the groups that remain are compared member by member.
+CENTRES = 8
 _CODES, _SPACE = lower_ascii_codes(), white_space()
 
 
@@ -205,12 +208,33 @@ def near_duplicates(
     members = buckets.select("id").distinct()
     sets = materialize(_sets(source.join(members, "id", "left_semi").dropDuplicates(["id"]), words), "sets")
 
-    stars = buckets.where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
+    stars = materialize(buckets.where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct(), "stars")
     links = materialize(_confirmed(stars, sets, percent), "links")
     groups = materialize(connected(members, links), "groups")
+    for turn in range(1, CENTRES + 1):
+        placed = buckets.select("band", "id").join(groups, "id")
+        shares = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
+        mixed = shares.groupBy("band").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("inside"), F.count("*").alias("groups")).where("groups > 1")
+        size = mixed.agg(F.sum(F.col("all") * F.col("all") - F.col("inside")).alias("pairs"), F.sum("all").alias("members")).first()
+        if not size["pairs"] or size["pairs"] <= 8 * size["members"]:
+            break
+        centres = placed.join(mixed.select("band"), "band", "left_semi").groupBy("band").agg(
+            F.min(F.struct(F.xxhash64("id", F.lit(turn)), F.col("id").alias("centre"), F.col("component").alias("own"))).alias("c")
+        )
+        more = (
+            placed.join(centres, "band")
+            .where("component <> c.own")
+            .select(F.least("id", "c.centre").alias("a"), F.greatest("id", "c.centre").alias("b"))
+            .distinct()
+        )
+        more = materialize(more.join(stars, ["a", "b"], "left_anti"), "stars")
+        stars = stars.union(more)
+        links = links.union(_confirmed(more, sets, percent))
+        groups = materialize(connected(members, links), "groups")
+
     placed = buckets.select("band", "id").join(groups, "id")
-    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    placed = placed.join(mixed, "band", "left_semi")
+    several = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    placed = placed.join(several, "band", "left_semi")
     other = placed.select("band", F.col("id").alias("b"), F.col("component").alias("other"))
     rest = (
         placed.withColumnRenamed("id", "a")
