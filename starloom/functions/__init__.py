@@ -8,6 +8,7 @@ from starloom.functions.numbers import (
     parse_decimal,
     parse_double,
     parse_int,
+    parse_wide,
     round_half_away,
     strip_currency,
 )
@@ -35,6 +36,7 @@ __all__ = [
     "parse_decimal",
     "parse_double",
     "parse_int",
+    "parse_wide",
     "round_half_away",
     "strip_currency",
     "db_boolean",

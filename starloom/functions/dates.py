@@ -30,7 +30,7 @@ def month_number(month: Column | str) -> Column:
 
 def _day_number(day: Column) -> Column:
     """1-31 for one or two digits (leading zero allowed), else null."""
-    d = F.when(day.rlike(r"^[0-9]{1,2}$"), day.try_cast("int"))
+    d = F.when(day.rlike(r"^[0-9]{1,2}\z"), day.try_cast("int"))
     return F.when((d >= 1) & (d <= 31), d)
 
 

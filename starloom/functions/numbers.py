@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starloom.functions.tokens import _col
 
 # A whole text that is a plain decimal number: sign, digits, point, exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Wide enough for any sum of cents-level amounts a warehouse column can hold.
 WORK_DECIMAL = "decimal(38,10)"
@@ -41,7 +41,17 @@ def parse_int(c: Column | str, type_: str = "int") -> Column:
     """Integer of a text made of an optional sign and digits; null otherwise, and null
     when the value does not fit the type."""
     c = _col(c)
-    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast(type_))
+    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast(type_))
+
+
+def parse_wide(c: Column | str, type_: str = WORK_DECIMAL) -> Column:
+    """Number of a plain decimal text in a type wide enough to check whether it fits its
+    column. A number beyond even that type counts as that type's largest, so it is found
+    by the checks instead of turning into null."""
+    c = _col(c)
+    precision, scale = (int(x) for x in type_[len("decimal(") : -1].split(","))
+    largest = F.lit("9" * (precision - scale)).cast(type_)
+    return F.when(is_decimal_text(c), F.coalesce(c.try_cast(type_), largest))
 
 
 def strip_currency(c: Column | str) -> Column:

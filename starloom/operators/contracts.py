@@ -209,6 +209,6 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
         else:
             v = v.cast(c.type)
         if c.pad_to is not None:
-            v = F.rpad(v, c.pad_to, " ")
+            v = F.when(F.length(v) < c.pad_to, F.rpad(v, c.pad_to, " ")).otherwise(v)
         out.append(v.alias(c.name))
     return df.select(*out)

@@ -21,6 +21,7 @@ from starloom.functions import (
     null_if_missing,
     parse_decimal,
     parse_int,
+    parse_wide,
 )
 from starloom.operators.aggregate import conversion_metrics, latest_per_key, outcome_counts, rank_desc
 from starloom.operators.columns import col, normalize_column_names
@@ -39,7 +40,9 @@ CLEAN_COLUMNS = (
 )
 
 
-def clean_banking(raw: DataFrame, year: int = 1900, fallback_date: str = "2024-01-01") -> DataFrame:
+def clean_banking(
+    raw: DataFrame, year: int = 1900, fallback_date: str = "2024-01-01", final_types: bool = True
+) -> DataFrame:
     """Clean raw contacts, keeping every row.
 
     Headers are lower-cased with ``.`` turned into ``_``; missing tokens become nulls;
@@ -47,26 +50,33 @@ def clean_banking(raw: DataFrame, year: int = 1900, fallback_date: str = "2024-0
     ``unknown_group``; ``y`` becomes the boolean ``subscribed``; day and month become
     ``contact_date`` in ``year`` (``fallback_date`` where they form no date); numbers are
     parsed; ``default`` stays text. day, month, housing, loan and y are dropped. Columns
-    this step does not know pass through after the known ones.
+    this step does not know pass through after the known ones. With ``final_types=False``
+    numbers stay wide, so that the table checks see those that do not fit their column;
+    otherwise such a number is null.
     """
     df = normalize_column_names(raw)
 
     def text(name: str) -> Column:
         return null_if_missing(col(name))
 
+    def whole(name: str) -> Column:
+        if final_types:
+            return parse_int(text(name))
+        return F.when(text(name).rlike(r"^[+-]?[0-9]+\z"), parse_wide(text(name), "decimal(38,0)"))
+
     known = {
         "contact_id": col("contact_id").cast("bigint"),
-        "age": parse_int(text("age")),
+        "age": whole("age"),
         "job": fill_unknown(col("job")),
         "marital": text("marital"),
         "education": fill_unknown(col("education")),
         "default": text("default"),
-        "balance": parse_decimal(text("balance"), "decimal(18,2)"),
+        "balance": parse_decimal(text("balance"), "decimal(18,2)") if final_types else parse_wide(text("balance")),
         "contact": fill_unknown(col("contact")),
-        "duration": parse_int(text("duration")),
-        "campaign": parse_int(text("campaign")),
-        "pdays": parse_int(text("pdays")),
-        "previous": parse_int(text("previous")),
+        "duration": whole("duration"),
+        "campaign": whole("campaign"),
+        "pdays": whole("pdays"),
+        "previous": whole("previous"),
         "poutcome": fill_unknown(col("poutcome")),
         "subscribed": map_to_boolean(col("y")),
         "emp_var_rate": text("emp_var_rate"),
@@ -155,7 +165,7 @@ def dim_banking_client(clean: DataFrame, validate: bool = True) -> DataFrame:
                 "converted": (keyed.drop("_default_text"), _only_unique(DIM_BANKING_CLIENT)),
             }
         )
-    return keyed.select("client_skey", *PROFILE_COLUMNS)
+    return keyed.select("client_skey", col("age").cast("int").alias("age"), *[col(c) for c in PROFILE_COLUMNS[1:]])
 
 
 def _without_unique(spec: TableSpec) -> TableSpec:
@@ -199,7 +209,7 @@ FACT_BANKING_CAMPAIGN = TableSpec(
 def campaign_rows(clean: DataFrame) -> DataFrame:
     """The nine loaded measures of each contact, before keys (balance to cents)."""
     return clean.select(
-        *[F.round(col(c), 2).cast("decimal(18,2)").alias(c) if c == "balance" else col(c) for c in CAMPAIGN_MEASURES]
+        *[F.round(col(c), 2).alias(c) if c == "balance" else col(c) for c in CAMPAIGN_MEASURES]
     )
 
 
@@ -212,12 +222,18 @@ def fact_banking_campaign(clean: DataFrame, validate: bool = True) -> DataFrame:
     return conform(keyed, FACT_BANKING_CAMPAIGN)
 
 
-def link_client_key(clean: DataFrame, dim: DataFrame, broadcast_limit: int = 1_000_000) -> DataFrame:
+def _measure(name: str) -> Column:
+    """A loaded measure in its column's type; a number that does not fit is an error."""
+    type_ = FACT_BANKING_CAMPAIGN.column(name).type
+    return F.round(col(name), 2).cast(type_) if name == "balance" else col(name).cast(type_)
+
+
+def link_client_key(clean: DataFrame, dim: DataFrame) -> DataFrame:
     """Campaign rows with ``client_skey`` looked up in the client dimension (null-safe on
     all five attributes, default converted as in the dimension).
 
-    The dimension is broadcast when its row count is at most ``broadcast_limit``; a larger
-    one is joined with a shuffle, where adaptive execution splits a hot profile.
+    Adaptive execution broadcasts the dimension when its bytes allow it, and otherwise
+    splits a hot profile of the shuffled join.
     """
     profile = clean.select(
         *[col(c) for c in CAMPAIGN_MEASURES[:1]],
@@ -225,11 +241,9 @@ def link_client_key(clean: DataFrame, dim: DataFrame, broadcast_limit: int = 1_0
         *[col(c).alias(f"_p_{c}") for c in PROFILE_COLUMNS],
     ).withColumn("_p_default", db_boolean(col("_p_default")))
     lookup = dim.select("client_skey", *[col(c).alias(f"_d_{c}") for c in PROFILE_COLUMNS])
-    if lookup.count() <= broadcast_limit:
-        lookup = F.broadcast(lookup)
     cond = [col(f"_p_{c}").eqNullSafe(col(f"_d_{c}")) for c in PROFILE_COLUMNS]
     joined = profile.join(lookup, cond, "left").select(
-        *[F.round(col(c), 2).cast("decimal(18,2)").alias(c) if c == "balance" else col(c) for c in CAMPAIGN_MEASURES],
+        *[_measure(c).alias(c) for c in CAMPAIGN_MEASURES],
         "client_skey",
     )
     order = [sort_key(col(c)) for c in CAMPAIGN_MEASURES] + [sort_key(col("client_skey"))]

@@ -26,6 +26,11 @@ def _clean_contacts(spark: SparkSession, location: str) -> DataFrame:
     return banking.clean_banking(_contacts(spark, location))
 
 
+def _wide_contacts(spark: SparkSession, location: str) -> DataFrame:
+    """Clean contacts whose numbers the table checks still see in full."""
+    return banking.clean_banking(_contacts(spark, location), final_types=False)
+
+
 def _sheet(spark: SparkSession, location: str) -> DataFrame:
     return read_source(spark, location, "school_loans")
 
@@ -69,11 +74,11 @@ def segment_conversion_rank(spark: SparkSession, location: str) -> DataFrame:
 
 
 def dim_banking_client(spark: SparkSession, location: str) -> DataFrame:
-    return banking.dim_banking_client(_clean_contacts(spark, location))
+    return banking.dim_banking_client(_wide_contacts(spark, location))
 
 
 def fact_banking_campaign(spark: SparkSession, location: str) -> DataFrame:
-    return banking.fact_banking_campaign(_clean_contacts(spark, location))
+    return banking.fact_banking_campaign(_wide_contacts(spark, location))
 
 
 def link_client_key(spark: SparkSession, location: str) -> DataFrame:
@@ -292,15 +297,17 @@ def run_etl_into(spark: SparkSession, location: str, target: str, on_swapped=Non
     warehouse.validate(cleaned)
     tables = warehouse.warehouse_tables(cleaned)
     loaded = warehouse.load_warehouse(spark, tables, target, on_swapped=on_swapped, validate_first=False)
-    return loaded.select("table_name", "rows", "status")
+    rows = F.when(F.col("status") == "skipped", 0).otherwise(F.col("rows")).cast("bigint")
+    return loaded.select("table_name", rows.alias("rows"), "status")
 
 
 def load_warehouse_into(spark: SparkSession, location: str, target: str, on_swapped=None) -> DataFrame:
     """Compute the eight tables as their own jobs define them, check them all, then
     refresh them in order at ``target``."""
     cleaned = _clean_all(spark, location).materialized()
+    warehouse.validate(cleaned)
     tables = warehouse.warehouse_tables(cleaned)
-    return warehouse.load_warehouse(spark, tables, target, on_swapped=on_swapped)
+    return warehouse.load_warehouse(spark, tables, target, on_swapped=on_swapped, validate_first=False)
 
 
 def run_etl(spark: SparkSession, location: str) -> DataFrame:

@@ -71,10 +71,12 @@ class CleanSources:
 
 
 def clean_sources(sources: dict[str, DataFrame]) -> CleanSources:
+    """The cleaned sources with wide numbers: ``validate`` finds those that do not fit, and
+    ``warehouse_tables`` narrows them afterwards."""
     leaves = indicators.flatten_indicators(indicators.flatten_indicator_leaves(sources["country_indicators"]))
     return CleanSources(
-        contacts=banking.clean_banking(sources["bank_contacts"]),
-        loans=loans.clean_student_loans(sources["school_loans"]),
+        contacts=banking.clean_banking(sources["bank_contacts"], final_types=False),
+        loans=loans.clean_student_loans(sources["school_loans"], final_types=False),
         leaves=leaves,
     )
 
@@ -156,7 +158,7 @@ def load_warehouse(
 def stored_counts(spark: SparkSession, target: str, statuses: list[tuple[str, str]]) -> DataFrame:
     """One row per table with the rows stored under ``target`` (0 when the table does not
     exist yet) and its load status."""
-    frames = []
+    frames: list[DataFrame] = []
     for i, (name, status) in enumerate(statuses, start=1):
         path = f"{target.rstrip('/')}/{name}"
         if exists(spark, path):

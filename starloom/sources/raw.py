@@ -10,6 +10,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom.sources.schemas import RAW_SOURCES
 
@@ -27,8 +29,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_source(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """One raw Parquet source under its declared schema."""
-    return spark.read.schema(RAW_SOURCES[name]).parquet(table_path(location, name))
+    """One raw Parquet source under its declared schema. The loan sheet may gain columns;
+    those that are not declared follow as text."""
+    path, schema = table_path(location, name), RAW_SOURCES[name]
+    if name != "school_loans":
+        return spark.read.schema(schema).parquet(path)
+    stored = spark.read.parquet(path)
+    added = [f for f in stored.schema.fields if f.name not in schema.names]
+    rows = spark.read.schema(T.StructType([*schema.fields, *added])).parquet(path)
+    return rows.withColumns({f.name: F.col(f"`{f.name}`").cast("string") for f in added}) if added else rows
 
 
 def extract_sources(

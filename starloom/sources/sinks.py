@@ -55,6 +55,20 @@ def _delete_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def restore_interrupted(spark: SparkSession, target: str) -> None:
+    """Put the newest previous version back where a stop between the two renames of a
+    refresh left no table."""
+    parent, name = target.rstrip("/").rsplit("/", 1)
+    fs, previous = _fs(spark, f"{parent}/_previous")
+    if exists(spark, target) or not fs.exists(previous):
+        return
+    kept = [f for f in fs.listStatus(previous) if f.getPath().getName().rsplit("-", 1)[0] == name]
+    if kept:
+        newest = max(kept, key=lambda f: f.getModificationTime())
+        log.warning("restoring %s after an interrupted refresh", name)
+        _rename(spark, newest.getPath().toString(), target)
+
+
 @dataclass
 class StagedTable:
     name: str
@@ -73,7 +87,9 @@ def check_disposition(disposition: str, table: str) -> None:
 
 
 def stage_table(df: DataFrame, name: str, target: str, staging_root: str) -> StagedTable:
-    """Write ``df`` under ``staging_root`` unless it is empty; count the staged rows."""
+    """Write ``df`` under ``staging_root`` unless it is empty; count the staged rows. A
+    table that an interrupted refresh left aside is first put back."""
+    restore_interrupted(df.sparkSession, target)
     if df.isEmpty():
         log.warning("skipping load of empty input into %s; its old rows stay", name)
         return StagedTable(name, target, None, 0)

@@ -85,6 +85,14 @@ DAILY_SCHEMA = T.StructType(
 LATE_SCHEMA = T.StructType([T.StructField("contact_day", T.DateType()), T.StructField("late_rows", T.LongType())])
 
 
+def _summed_days(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Counts per day over all batches written to ``path``, each batch once."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    batches = spark.read.parquet(path).dropDuplicates(["_batch_id", "contact_day"])
+    return batches.groupBy("contact_day").agg(*[F.sum(c).alias(c) for c in schema.names[1:]])
+
+
 def daily_conversion_stream(
     spark: SparkSession,
     landing: str,
@@ -95,43 +103,33 @@ def daily_conversion_stream(
 ) -> DataFrame:
     """Daily contacts and subscriptions by call day (UTC), with late rows set aside.
 
-    A row is late when it lands more than ``late_seconds`` after the call. On-time rows
-    feed a one-day event-time window under a watermark of ``late_seconds`` on the call
-    time, so a day's state is dropped once no on-time row can still reach it: while
-    files land in order, every on-time row is at or above the watermark. Late rows are
-    counted per day in a second, stateless query that appends per-batch counts (tagged
-    with the batch id, so a replayed batch is not counted twice).
+    A row is late when it lands more than ``late_seconds`` after the call. Both kinds are
+    counted per day in each batch, and reading sums the batches, so rows count whatever
+    the order their files arrive in and no state is kept. Counts carry their batch's
+    number, so a replayed batch is not counted twice.
     """
     stream = contact_stream(spark, landing, files_per_batch)
     lateness = F.unix_timestamp("landed_at") - F.unix_timestamp("contacted_at")
-    on_time = stream.where(lateness <= late_seconds)
-    daily = (
-        on_time.withWatermark("contacted_at", f"{late_seconds} seconds")
-        .groupBy(F.window("contacted_at", "1 day"))
-        .agg(F.count(F.lit(1)).alias("contacts"), F.count_if(F.col("y") == "yes").alias("subscribed"))
-        .select(F.to_date(F.col("window.start")).alias("contact_day"), "contacts", "subscribed")
-    )
-    q1 = _start(daily.writeStream.outputMode("update").foreachBatch(changelog_writer(f"{output}/on_time")), f"{checkpoint}/on_time")
+    day = F.date_from_unix_date(F.floor(F.unix_timestamp("contacted_at") / 86400).cast("int")).alias("contact_day")
+
+    def on_time_counts(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(day).agg(F.count(F.lit(1)).alias("contacts"), F.count_if(F.col("y") == "yes").alias("subscribed"))
+        counts.withColumn("_batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(f"{output}/on_time")
+
+    on_time = stream.where(lateness <= late_seconds).select("contacted_at", "y")
+    q1 = _start(on_time.writeStream.foreachBatch(on_time_counts), f"{checkpoint}/on_time")
     run_to_end(q1)
 
     def late_counts(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(F.to_date("contacted_at").alias("contact_day")).agg(F.count(F.lit(1)).alias("late_rows"))
+        counts = batch.groupBy(day).agg(F.count(F.lit(1)).alias("late_rows"))
         counts.withColumn("_batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(f"{output}/late")
 
     late = stream.where(lateness > late_seconds).select("contacted_at")
     q2 = _start(late.writeStream.foreachBatch(late_counts), f"{checkpoint}/late")
     run_to_end(q2)
 
-    on_time_days = latest_by_key(spark, f"{output}/on_time", ["contact_day"], DAILY_SCHEMA)
-    if exists(spark, f"{output}/late"):
-        late_days = (
-            spark.read.parquet(f"{output}/late")
-            .dropDuplicates(["_batch_id", "contact_day"])
-            .groupBy("contact_day")
-            .agg(F.sum("late_rows").alias("late_rows"))
-        )
-    else:
-        late_days = spark.createDataFrame([], LATE_SCHEMA)
+    on_time_days = _summed_days(spark, f"{output}/on_time", DAILY_SCHEMA)
+    late_days = _summed_days(spark, f"{output}/late", LATE_SCHEMA)
     joined = on_time_days.join(late_days, "contact_day", "full_outer")
     return joined.select(
         "contact_day",
