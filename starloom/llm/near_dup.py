@@ -6,15 +6,17 @@ similarity with less variance than independent hashes; ranks are tried one after
 and stop as soon as every register is filled. Bands of the signature propose candidate
 pairs, the full sets confirm them, and connected documents form a group.
 
-Documents with equal sets are merged before anything is compared. In a band's bucket the
-members are first compared with one of them, which settles groups of copies in one step
-per member. While many pairs would be left, another member is drawn and compared with the
-other groups; in the end only members of different groups are compared with each other.
+Documents with equal sets are merged before anything is compared. In crowded buckets the
+members are first compared with the one that shares most buckets with others, which lies
+near the middle of its group and settles most copies in one step per member. As long as
+it halves the pairs that are left, further members are drawn and compared with the other
+groups; in the end only members of different groups are compared with each other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +28,10 @@ from starloom.session import materialize
 
 REGISTERS = 97  # prime, so that a start and a stride give a permutation of the registers
 BANDS, ROWS = 24, 4
-#: Further members of a crowded bucket that are compared with all of its other groups
-#: before the groups that remain are compared member by member.
-CENTRES = 8
+#: Members drawn from a crowded bucket at a time to be compared with its other groups.
+CENTRES = 4
+#: Pairs per member up to which the groups of a bucket are compared member by member.
+FEW_PAIRS = 8
 _CODES, _SPACE = lower_ascii_codes(), white_space()
 
 
@@ -178,6 +181,18 @@ def connected(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return nodes.join(found, nodes["id"] == found["a"], "left").select("id", F.coalesce("component", "id").alias("component"))
 
 
+def _pairs(placed: DataFrame, others: DataFrame, compared: DataFrame | None, percent: int, *, once: bool = False) -> DataFrame:
+    """Distinct pairs (a < b) from different groups that share a bucket and were not yet
+    compared. Sets whose sizes alone rule out the similarity are left out. ``once`` says
+    that both sides hold the same rows, so that one direction is enough."""
+    others = others.select("band", F.col("id").alias("other"), F.col("component").alias("theirs"), F.col("n_shingles").alias("size"))
+    near = 100 * F.least("n_shingles", "size") >= percent * F.greatest("n_shingles", "size")
+    apart = F.col("component") < F.col("theirs") if once else F.col("component") != F.col("theirs")
+    met = placed.join(others, (placed["band"] == others["band"]) & apart & near)
+    pairs = met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    return pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti")
+
+
 def near_duplicates(
     documents: DataFrame,
     *,
@@ -202,49 +217,38 @@ def near_duplicates(
         filled.groupBy("n_shingles", "key_a", "key_b").agg(F.min(F.struct("id", "bands")).alias("first")).select("n_shingles", "key_a", "key_b", "first.*"),
         "classes",
     )
-    buckets = classes.select("id", F.explode("bands").alias("band"))
-    centres = buckets.groupBy("band").agg(F.min("id").alias("centre"), F.count("*").alias("members")).where("members > 1").drop("members")
-    buckets = materialize(buckets.join(centres, "band"), "buckets")
-    members = buckets.select("id").distinct()
+    buckets = classes.select("id", "n_shingles", F.explode("bands").alias("band"))
+    crowds = buckets.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
+    filed = materialize(
+        buckets.join(crowds, "band").groupBy("id", "n_shingles").agg(F.collect_list("band").alias("bands"), F.sum("members").alias("crowd")), "filed"
+    )
+    members = filed.select("id")
     sets = materialize(_sets(source.join(members, "id", "left_semi").dropDuplicates(["id"]), words), "sets")
 
-    stars = materialize(buckets.where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct(), "stars")
-    links = materialize(_confirmed(stars, sets, percent), "links")
-    groups = materialize(connected(members, links), "groups")
-    for turn in range(1, CENTRES + 1):
-        placed = buckets.select("band", "id").join(groups, "id")
+    groups = members.select("id", F.col("id").alias("component"))
+    links = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
+    compared, before = None, None
+    for turn in count():
+        placed = filed.join(groups, "id").select("id", "n_shingles", "crowd", "component", F.explode("bands").alias("band"))
         shares = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-        mixed = shares.groupBy("band").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("inside"), F.count("*").alias("groups")).where("groups > 1")
+        mixed = shares.groupBy("band").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("inside"), F.count("*").alias("groups"))
+        mixed = materialize(mixed.where("groups > 1"), "mixed")
         size = mixed.agg(F.sum(F.col("all") * F.col("all") - F.col("inside")).alias("pairs"), F.sum("all").alias("members")).first()
-        if not size["pairs"] or size["pairs"] <= 8 * size["members"]:
+        placed = placed.join(mixed.select("band"), "band", "left_semi")
+        few = (size["pairs"] or 0) <= FEW_PAIRS * (size["members"] or 0)
+        if few or (before and 2 * size["pairs"] > before):
             break
-        centres = placed.join(mixed.select("band"), "band", "left_semi").groupBy("band").agg(
-            F.min(F.struct(F.xxhash64("id", F.lit(turn)), F.col("id").alias("centre"), F.col("component").alias("own"))).alias("c")
-        )
-        more = (
-            placed.join(centres, "band")
-            .where("component <> c.own")
-            .select(F.least("id", "c.centre").alias("a"), F.greatest("id", "c.centre").alias("b"))
-            .distinct()
-        )
-        more = materialize(more.join(stars, ["a", "b"], "left_anti"), "stars")
-        stars = stars.union(more)
-        links = links.union(_confirmed(more, sets, percent))
+        before = size["pairs"]
+        order = [F.col("crowd")] if turn == 0 else [F.xxhash64("id", F.lit(CENTRES * turn + i)) for i in range(CENTRES)]
+        drawn = [F.max(F.struct(o.alias("o"), "id", "n_shingles", "component"))["id"].alias(f"c{i}") for i, o in enumerate(order)]
+        centres = placed.groupBy("band").agg(*drawn).select("band", F.explode(F.array_distinct(F.array(*[f"c{i}" for i in range(len(order))]))).alias("id"))
+        found = materialize(_pairs(placed, centres.join(placed, ["band", "id"]), compared, percent), "pairs")
+        compared = found if compared is None else compared.union(found)
+        links = links.union(_confirmed(found, sets, percent))
         groups = materialize(connected(members, links), "groups")
+        links = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
 
-    placed = buckets.select("band", "id").join(groups, "id")
-    several = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = placed.join(several, "band", "left_semi")
-    other = placed.select("band", F.col("id").alias("b"), F.col("component").alias("other"))
-    rest = (
-        placed.withColumnRenamed("id", "a")
-        .join(other, "band")
-        .where("component < other")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-        .join(stars, ["a", "b"], "left_anti")
-    )
-    links = links.union(_confirmed(rest, sets, percent))
+    links = links.union(_confirmed(_pairs(placed, placed, compared, percent, once=True), sets, percent))
     groups = connected(classes.select("id"), links).withColumnRenamed("id", "first_id")
     named = classes.select("n_shingles", "key_a", "key_b", F.col("id").alias("first_id")).join(groups, "first_id")
     result = sketches.select("id", "n_shingles", "key_a", "key_b").join(
