@@ -2,9 +2,10 @@
 
 For every language an automaton of labelled text recognises all of its substrings. A text
 is read as phrases, each the longest match from where the last one ended; the language
-that needs the fewest phrases explains the text best. Phrase counts estimate the
-cross-entropy of the text under the language, and all automata are built from equally
-long samples, so the counts compare directly.
+under which they take the fewest bits explains the text best. A phrase costs the bits that
+point to a place in the language's sample, so samples of different lengths compare, and a
+letter that the sample lacks costs as much as a phrase of the longest sample. A language
+with little labelled text is harder to recognise, but leaves the others as they are.
 
 Texts are cut into segments that are parsed side by side as numpy lanes, one character
 per step.
@@ -24,6 +25,8 @@ from starloom.llm.text_arrays import slices
 
 UNKNOWN = "und"
 SEGMENT = 256
+#: Bits that tell how long a phrase is.
+LENGTH_BITS = 2
 _letters: list[np.ndarray] = []
 
 
@@ -79,9 +82,11 @@ def suffix_automaton(symbols: list[int], alphabet: int) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """``languages`` in order, and their automata stacked into one transition table."""
+    """``languages`` in order, the bits of a phrase in each, and their automata stacked into
+    one transition table."""
 
     languages: list[str]
+    bits: np.ndarray
     symbols: dict[int, int]
     starts: np.ndarray
     table: np.ndarray
@@ -103,20 +108,20 @@ def fit_languages(
 ) -> LanguageModel:
     """Build the automata from a sample of labelled rows.
 
-    Per language, ``sample_texts`` texts are drawn by a hash of their content, and an
-    equal share of each, ``sample_characters`` in all, is used. Rows with a null text or
-    language are left out; with no labelled text the model knows no language.
+    Per language, ``sample_texts`` texts are drawn by a hash of their content, and up to an
+    equal share of the letters of each, ``sample_characters`` in all, is used. Rows with a
+    null text or language are left out; with no labelled text the model knows no language.
     """
     share = sample_characters // sample_texts * 4
     rows = labelled.select(F.col(language_column).alias("lang"), F.col(text_column).alias("text")).where("lang is not null and text rlike '\\\\p{L}'")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
     drawn = rows.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= sample_texts)
     texts: dict[str, list[str]] = {}
-    for row in drawn.select("lang", F.substring("text", 1, share).alias("text")).orderBy("lang", "nth").collect():
+    words = F.ltrim(F.regexp_replace("text", r"\P{L}+", " "))
+    for row in drawn.select("lang", F.substring(words, 1, share).alias("text")).orderBy("lang", "nth").collect():
         texts.setdefault(row["lang"], []).append(_words_only(row["text"]))
-    joined = {lang: " ".join(parts) for lang, parts in texts.items()}
-    size = min(sample_characters, min(map(len, joined.values()), default=0))
-    joined = {lang: text[:size] for lang, text in joined.items()}
+    joined = {lang: " ".join(parts)[:sample_characters] for lang, parts in texts.items()}
+    bits = np.log2([len(text) + 1 for text in joined.values()]) + LENGTH_BITS
     letters = sorted(set("".join(joined.values())) - {" "})[:253]
     number = {" ": 0} | {c: i + 1 for i, c in enumerate(letters)}
     tables, starts, before = [], [], 0
@@ -128,11 +133,11 @@ def fit_languages(
         before += len(table)
     symbols = {ord(form): i for c, i in number.items() if i for form in {c, c.upper()} if len(form) == 1}
     stacked = np.concatenate(tables) if tables else np.full((1, 2), -1, np.int32)
-    return LanguageModel(list(joined), symbols, np.array(starts, np.int32), stacked)
+    return LanguageModel(list(joined), bits, symbols, np.array(starts, np.int32), stacked)
 
 
-def count_phrases(model: LanguageModel, codes: np.ndarray, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Phrases that each text needs in each language, and its number of letters."""
+def phrase_bits(model: LanguageModel, codes: np.ndarray, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Bits that the phrases of each text take in each language, and its number of letters."""
     points = [_code_points(t) for t in texts]
     rows = np.repeat(np.arange(len(texts)), [len(p) for p in points])
     flat = np.concatenate([*points, np.empty(0, np.uint32)])
@@ -152,10 +157,11 @@ def count_phrases(model: LanguageModel, codes: np.ndarray, texts: list[str]) ->
     start, length, owner = start[order], length[order], owner[order]
     width = model.table.shape[1]
     table = model.table.reshape(-1)
-    found = np.zeros((len(texts), len(model.languages)), np.int64)
+    found = np.zeros((len(texts), len(model.languages)))
+    most = model.bits.max(initial=0)
     for k, root in enumerate(model.starts.tolist()):
         state = np.full(len(start), root, np.int64)
-        phrases = np.ones(len(start), np.int64)
+        phrases, unseen = np.ones(len(start), np.int64), np.zeros(len(start), np.int64)
         for t in range(SEGMENT if len(start) else 0):
             active = int(np.searchsorted(-length, -t, side="left"))
             if not active:
@@ -165,9 +171,12 @@ def count_phrases(model: LanguageModel, codes: np.ndarray, texts: list[str]) ->
             missed = np.flatnonzero(after < 0)
             if len(missed):
                 phrases[missed] += 1
-                after[missed] = np.maximum(table[root * width + symbol[missed]], root)
+                first = table[root * width + symbol[missed]]
+                unseen[missed] += first < 0
+                after[missed] = np.maximum(first, root)
             state[:active] = after
-        found[:, k] = np.bincount(owner, phrases, minlength=len(texts))
+        cost = (phrases - unseen) * model.bits[k] + unseen * most
+        found[:, k] = np.bincount(owner, cost, minlength=len(texts))
     return found, letters
 
 
@@ -176,7 +185,7 @@ def predict_languages(
 ) -> DataFrame:
     """Add the predicted language and a score from 0 to 1 to every row.
 
-    The score is the share of phrases saved against the second-best language. A text that
+    The score is the share of bits saved against the second-best language. A text that
     is null or has no letter gets ``und`` and 0. All other columns and all rows are kept;
     existing columns with the names of the new ones are replaced.
     """
@@ -190,7 +199,7 @@ def predict_languages(
         for batch in batches:
             for rows in slices(batch, "__text"):
                 texts = [t or "" for t in rows.column("__text").to_pylist()]
-                found, letters = count_phrases(model, codes, texts)
+                found, letters = phrase_bits(model, codes, texts)
                 if model.languages:
                     best = found.argmin(axis=1)
                     ranked = np.sort(np.column_stack([found, found.max(axis=1) * 2]), axis=1)

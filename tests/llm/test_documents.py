@@ -189,3 +189,12 @@ def test_languages_of_held_out_texts(spark, data_dir, nothing):
     assert {tuple(r) for r in language_id.predict_languages(odd, model).select("lang_pred", "score").collect()} == {("und", 0.0)}
     none = language_id.fit_languages(nothing.withColumn("lang", F.lit("en")))
     assert language_id.predict_languages(odd, none).count() == 3
+
+
+def test_a_rare_language_leaves_the_others_as_they_are(spark, data_dir):
+    documents = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    rare = spark.createDataFrame([(-1, "abc", "aa"), (-2, "7 " * 2000 + "el", "ab")], "doc_id long, text string, lang string")
+    model = language_id.fit_languages(documents.where(~held_out).unionByName(rare))
+    found = language_id.predict_languages(documents.where(held_out), model)
+    assert found.where("lang_pred = lang").count() >= 0.97 * found.count()
