@@ -13,6 +13,7 @@ per step.
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,6 +28,7 @@ UNKNOWN = "und"
 SEGMENT = 256
 #: Bits that tell how long a phrase is.
 LENGTH_BITS = 2
+_TRIES = 64
 _letters: list[np.ndarray] = []
 
 
@@ -46,9 +48,9 @@ def _words_only(text: str) -> str:
     return " ".join("".join(c if c.isalpha() else " " for c in text.lower()).split())
 
 
-def suffix_automaton(symbols: list[int], alphabet: int) -> np.ndarray:
-    """Transitions (state, symbol) -> state of the smallest automaton that accepts the
-    substrings of ``symbols``; 0 is the start, and -1 means that no substring goes on."""
+def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
+    """For each state, the next state by symbol, of the smallest automaton that accepts the
+    substrings of ``symbols``; 0 is the start."""
     links, lengths, edges = [-1], [0], [{}]
     last = 0
     for symbol in symbols:
@@ -74,26 +76,50 @@ def suffix_automaton(symbols: list[int], alphabet: int) -> np.ndarray:
                     at = links[at]
                 links[target] = links[state] = copy
         last = state
-    table = np.full((len(edges), alphabet), -1, np.int32)
+    return edges
+
+
+def packed_edges(edges: list[dict[int, int]], alphabet: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The transitions of all states laid into each other in one table.
+
+    The edge of a state by a symbol is at the state's offset plus the symbol, if the table
+    names that state as the owner of the place. Returns offsets, owners and next states.
+    """
+    draw = random.Random(0)
+    places = 2 * sum(map(len, edges)) + 1
+    taken = bytearray(places + alphabet)
+    offsets = [0] * len(edges)
+    for state in sorted(range(len(edges)), key=lambda state: -len(edges[state])):
+        for _ in range(_TRIES):
+            at = int(draw.random() * places)
+            if not any(taken[at + symbol] for symbol in edges[state]):
+                break
+        else:
+            at = len(taken)
+            taken.extend(bytes(alphabet))
+        for symbol in edges[state]:
+            taken[at + symbol] = 1
+        offsets[state] = at
+    owners, following = np.full(len(taken), -1, np.int32), np.full(len(taken), -1, np.int32)
     for state, row in enumerate(edges):
-        table[state, list(row)] = list(row.values())
-    return table
+        for symbol, after in row.items():
+            owners[offsets[state] + symbol], following[offsets[state] + symbol] = state, after
+    return np.array(offsets, np.int64), owners, following
 
 
 @dataclass
 class LanguageModel:
-    """``languages`` in order, the bits of a phrase in each, and their automata stacked into
-    one transition table."""
+    """``languages`` in order, the bits of a phrase in each, the symbol of every letter of
+    their samples, and per language the packed edges of its automaton."""
 
     languages: list[str]
     bits: np.ndarray
     symbols: dict[int, int]
-    starts: np.ndarray
-    table: np.ndarray
+    automata: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
     def codes(self) -> np.ndarray:
         """Symbol of every code point: 0 between words, the last one for other letters."""
-        codes = np.where(_is_letter(), self.table.shape[1] - 1, 0).astype(np.uint8)
+        codes = np.where(_is_letter(), max(self.symbols.values(), default=0) + 1, 0).astype(np.int32)
         codes[list(self.symbols)] = list(self.symbols.values())
         return codes
 
@@ -122,18 +148,11 @@ def fit_languages(
         texts.setdefault(row["lang"], []).append(_words_only(row["text"]))
     joined = {lang: " ".join(parts)[:sample_characters] for lang, parts in texts.items()}
     bits = np.log2([len(text) + 1 for text in joined.values()]) + LENGTH_BITS
-    letters = sorted(set("".join(joined.values())) - {" "})[:253]
+    letters = sorted(set("".join(joined.values())) - {" "})
     number = {" ": 0} | {c: i + 1 for i, c in enumerate(letters)}
-    tables, starts, before = [], [], 0
-    for text in joined.values():
-        table = suffix_automaton([number[c] for c in text if c in number], len(number) + 1)
-        table[table >= 0] += before
-        starts.append(before)
-        tables.append(table)
-        before += len(table)
+    automata = [packed_edges(suffix_automaton([number[c] for c in text]), len(number) + 1) for text in joined.values()]
     symbols = {ord(form): i for c, i in number.items() if i for form in {c, c.upper()} if len(form) == 1}
-    stacked = np.concatenate(tables) if tables else np.full((1, 2), -1, np.int32)
-    return LanguageModel(list(joined), bits, symbols, np.array(starts, np.int32), stacked)
+    return LanguageModel(list(joined), bits, symbols, automata)
 
 
 def phrase_bits(model: LanguageModel, codes: np.ndarray, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -155,25 +174,25 @@ def phrase_bits(model: LanguageModel, codes: np.ndarray, texts: list[str]) -> tu
     length = np.minimum(SEGMENT, sizes[owner] - part * SEGMENT)
     order = np.argsort(-length, kind="stable")
     start, length, owner = start[order], length[order], owner[order]
-    width = model.table.shape[1]
-    table = model.table.reshape(-1)
     found = np.zeros((len(texts), len(model.languages)))
     most = model.bits.max(initial=0)
-    for k, root in enumerate(model.starts.tolist()):
-        state = np.full(len(start), root, np.int64)
+    for k, (offsets, owners, following) in enumerate(model.automata):
+        state = np.zeros(len(start), np.int64)
         phrases, unseen = np.ones(len(start), np.int64), np.zeros(len(start), np.int64)
         for t in range(SEGMENT if len(start) else 0):
             active = int(np.searchsorted(-length, -t, side="left"))
             if not active:
                 break
             symbol = symbols[start[:active] + t]
-            after = table[state[:active] * width + symbol]
-            missed = np.flatnonzero(after < 0)
+            at = offsets[state[:active]] + symbol
+            after = following[at]
+            missed = np.flatnonzero(owners[at] != state[:active])
             if len(missed):
                 phrases[missed] += 1
-                first = table[root * width + symbol[missed]]
-                unseen[missed] += first < 0
-                after[missed] = np.maximum(first, root)
+                at = offsets[0] + symbol[missed]
+                seen = owners[at] == 0
+                unseen[missed] += ~seen
+                after[missed] = np.where(seen, following[at], 0)
             state[:active] = after
         cost = (phrases - unseen) * model.bits[k] + unseen * most
         found[:, k] = np.bincount(owner, cost, minlength=len(texts))

@@ -198,3 +198,18 @@ def test_a_rare_language_leaves_the_others_as_they_are(spark, data_dir):
     model = language_id.fit_languages(documents.where(~held_out).unionByName(rare))
     found = language_id.predict_languages(documents.where(held_out), model)
     assert found.where("lang_pred = lang").count() >= 0.97 * found.count()
+
+
+def test_every_letter_of_the_samples_counts(spark):
+    rng = random.Random(9)
+    scripts = {"en": range(97, 123), "ko": range(0xAC00, 0xAE00), "zh": range(0x4E00, 0x5200)}
+
+    def words(lang: str) -> str:
+        common = random.Random(lang).choices(scripts[lang], k=400)
+        return " ".join("".join(map(chr, common[i : i + 3])) for i in rng.choices(range(398), k=200))
+
+    rows = [(lang, words(lang)) for lang in scripts for _ in range(20)]
+    documents = spark.createDataFrame(rows, "lang string, text string")
+    model = language_id.fit_languages(documents)
+    found = language_id.predict_languages(documents, model)
+    assert found.where("lang_pred = lang and score > 0.1").count() == len(rows)
