@@ -14,10 +14,13 @@ from starloom.session import materialize
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that have a language: those without any letter go."""
+    """Keep documents that have a language: those without any letter go.
+
+    Where no document is labelled, no language is known and every text with a letter stays.
+    """
     model = language_id.fit_languages(docs)
     found = language_id.predict_languages(docs, model, language="__language", score="__score")
-    return found.where(found["__language"] != language_id.UNKNOWN).select(*docs.columns)
+    return found.where((found["__language"] != language_id.UNKNOWN) | found["text"].rlike(r"\p{L}")).select(*docs.columns)
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

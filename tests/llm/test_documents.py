@@ -12,6 +12,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starloom.llm import decontaminate, language_id, line_templates, near_dup, packing, pii, suffix_dedup, token_files
 from starloom.llm.word_tokens import WordEncoder, default_tokenizer
 
@@ -213,3 +214,9 @@ def test_every_letter_of_the_samples_counts(spark):
     model = language_id.fit_languages(documents)
     found = language_id.predict_languages(documents, model)
     assert found.where("lang_pred = lang and score > 0.1").count() == len(rows)
+
+
+def test_unlabelled_documents_stay_in_the_pipeline(spark):
+    rows = [(1, "Some words", None), (2, "одно слово", None), (3, "12 !?", None), (4, None, None), (None, "more words", None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.text for r in corpus_pipeline.known_language(spark, documents, "").collect()} == {"Some words", "одно слово", "more words"}
