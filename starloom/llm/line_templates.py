@@ -5,9 +5,9 @@ into leaves; in a leaf a line joins the template that it shares most tokens with
 tokens that differ become variable fields. Templates found in many documents, such as
 licence lines, headers with a running number or log messages, are boilerplate.
 
-Lines are counted with what stands before them. A template recurs when it appears in
-enough documents and at least every second time in new surroundings, so that copies of a
-whole document do not make all of its lines boilerplate.
+Lines are counted with what stands before them. A template recurs when it has
+enough different surroundings, so that copies of a whole document neither make all of its
+lines boilerplate nor protect a line that other documents have too.
 """
 
 from __future__ import annotations
@@ -137,9 +137,9 @@ def recurring_lines(documents: DataFrame, *, min_documents: int, similarity: flo
     by = ["leaf", "line", "before"]
     counts = materialize(_line_counts(documents), "line-counts").repartitionByRange(*by).sortWithinPartitions(*by)
     parsed = materialize(counts.mapInArrow(parse, "template long, line long, before long, documents long"), "lines")
-    surroundings = parsed.groupBy("template", "before").agg(F.sum("documents").alias("n"))
-    totals = surroundings.groupBy("template").agg(F.sum("n").alias("n"), F.count("*").alias("surroundings"))
-    found = totals.where((F.col("n") >= min_documents) & (2 * F.col("surroundings") >= F.col("n"))).select("template")
+    surroundings = parsed.select("template", "before").distinct()
+    totals = surroundings.groupBy("template").agg(F.count("*").alias("surroundings"))
+    found = totals.where(F.col("surroundings") >= min_documents).select("template")
     return parsed.join(found, "template", "left_semi").select("line").distinct()
 
 

@@ -220,3 +220,13 @@ def test_unlabelled_documents_stay_in_the_pipeline(spark):
     rows = [(1, "Some words", None), (2, "одно слово", None), (3, "12 !?", None), (4, None, None), (None, "more words", None)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert {r.text for r in corpus_pipeline.known_language(spark, documents, "").collect()} == {"Some words", "одно слово", "more words"}
+
+
+def test_copies_do_not_protect_boilerplate(spark):
+    rng = random.Random(6)
+    line = "Printed in the big old house"
+    rows = [(i, f"{_text(rng, 40)}\n{line}\n{_text(rng, 30)}") for i in range(12)]
+    article = [_text(rng, 30) for _ in range(6)]
+    rows += [(100 + i, "\n".join([*article[:3], line, *article[3:]])) for i in range(40)]
+    kept = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in kept.collect()} == {i: text.replace(f"{line}\n", "") for i, text in rows}
