@@ -5,9 +5,11 @@ into leaves; in a leaf a line joins the template that it shares most tokens with
 tokens that differ become variable fields. Templates found in many documents, such as
 licence lines, headers with a running number or log messages, are boilerplate.
 
-Lines are counted with what stands before them. A template recurs when it has
-enough different surroundings, so that copies of a whole document neither make all of its
-lines boilerplate nor protect a line that other documents have too.
+A line is judged by what stands around it. Lines whose template is in enough documents are
+common; the nearest line outside a run of common lines is the surrounding of the whole run,
+so that a licence of many lines is one block. A template recurs when it has enough
+different surroundings. Copies of a document add none: a text that consists almost wholly of
+common lines counts as a copy and is told apart only by its longest line.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ FIELD = "<*>"
 _VARIABLE = re.compile(r"(?<!\S)[^\s0-9]*+[0-9]\S*")
 _DIGIT = re.compile("[0-9]")
 LEADING = 2
+#: Share of common lines in the characters of a text from which on it counts as a copy.
+COPIED = 0.8
 
 
 def masked(line: str) -> str:
@@ -87,26 +91,22 @@ class TemplateTree:
 
 
 def _line_counts(documents: DataFrame) -> DataFrame:
-    """Distinct masked lines and the line before them (for a first line, the one after it)
-    with their number of documents, summed within each batch."""
+    """Distinct masked lines with their number of documents, summed within each batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts: Counter = Counter()
             for text in batch.column("text").to_pylist():
-                lines, own = _lines(text), {}
-                for line, before in zip(lines, [*lines[1:2], *lines] if len(lines) > 1 else [""], strict=False):
-                    own.setdefault(line, line_key(before))
-                counts.update(own.items())
-            lines = [line for line, _ in counts]
-            columns = [[_leaf(x) for x in lines], lines, [b for _, b in counts], list(counts.values())]
+                counts.update(set(_lines(text)))
+            lines = list(counts)
+            columns = [[_leaf(x) for x in lines], lines, list(counts.values())]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _COUNTS.types, strict=True)], schema=_COUNTS)
 
-    return documents.select("text").mapInArrow(run, "leaf string, line string, before long, documents long")
+    return documents.select("text").mapInArrow(run, "leaf string, line string, documents long")
 
 
-def recurring_lines(documents: DataFrame, *, min_documents: int, similarity: float) -> DataFrame:
-    """Keys of the masked lines whose template recurs.
+def common_lines(documents: DataFrame, *, min_documents: int, similarity: float) -> DataFrame:
+    """Keys of the masked lines whose template is in ``min_documents``, with the template.
 
     Lines are sorted into leaves over range partitions. A crowded leaf spans several
     partitions, each of which grows its own templates; equal templates are then counted
@@ -114,39 +114,83 @@ def recurring_lines(documents: DataFrame, *, min_documents: int, similarity: flo
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, rows, last, number = TemplateTree(similarity), [], None, -1
+        tree, rows, last = TemplateTree(similarity), [], None
 
         def close_leaf() -> pa.RecordBatch:
             names = [line_key(" ".join(t)) for t in tree.templates]
             tree.templates.clear()
             columns = zip(*[(names[n], *row) for n, *row in rows], strict=True)
             rows.clear()
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["template", "line", "before", "documents"])
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["template", "line", "documents"])
 
         for batch in batches:
-            for leaf, line, before, documents in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for leaf, line, documents in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if line == last:
+                    rows[-1][2] += documents
+                    continue
                 if leaf != tree.leaf and len(rows) > 10_000:
                     yield close_leaf()
-                if line != last:
-                    last, number = line, tree.add(leaf, line)
-                    key = line_key(line)
-                rows.append((number, key, before, documents))
+                last = line
+                rows.append([tree.add(leaf, line), line_key(line), documents])
         if rows:
             yield close_leaf()
 
-    by = ["leaf", "line", "before"]
+    by = ["leaf", "line"]
     counts = materialize(_line_counts(documents), "line-counts").repartitionByRange(*by).sortWithinPartitions(*by)
-    parsed = materialize(counts.mapInArrow(parse, "template long, line long, before long, documents long"), "lines")
-    surroundings = parsed.select("template", "before").distinct()
-    totals = surroundings.groupBy("template").agg(F.count("*").alias("surroundings"))
-    found = totals.where(F.col("surroundings") >= min_documents).select("template")
-    return parsed.join(found, "template", "left_semi").select("line").distinct()
+    parsed = materialize(counts.mapInArrow(parse, "template long, line long, documents long"), "lines")
+    common = parsed.groupBy("template").agg(F.sum("documents").alias("n")).where(F.col("n") >= min_documents).select("template")
+    return parsed.join(common, "template", "left_semi").select("line", "template")
+
+
+def surroundings(lines: list[tuple[int | None, int, int]]) -> list[int | None]:
+    """What stands around each common line of a text, and None for the others.
+
+    Lines are given as template (None unless common), key and length. The surrounding is the
+    last line before the run of common lines, or at the top of the text the first one after it.
+    """
+    common = [(size, template) for template, _, size in lines if template is not None]
+    if sum(size for size, _ in common) >= COPIED * sum(size for *_, size in lines):
+        return [None if template is None else max(common)[1] for template, *_ in lines]
+    around, found = next(key for template, key, _ in lines if template is None), []
+    for template, key, _ in lines:
+        around = key if template is None else around
+        found.append(None if template is None else around)
+    return found
+
+
+def recurring_lines(documents: DataFrame, *, min_documents: int, similarity: float) -> DataFrame:
+    """Per text, by its ``key``, the keys of its ``line``s whose template recurs."""
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = [[{"line": line_key(m), "size": len(m)} for m in _lines(text)] for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(lines, _PLACES)], names=["key", "lines"])
+
+    def look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for key, lines in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                own = [(x["template"], x["line"], x["size"]) for x in lines]
+                rows += {(key, line, template, a) for (template, line, _), a in zip(own, surroundings(own), strict=True) if template is not None}
+            columns = zip(*rows, strict=True) if rows else [[]] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["key", "line", "template", "around"])
+
+    common = common_lines(documents, min_documents=min_documents, similarity=similarity)
+    keyed = documents.select(F.xxhash64("text").alias("key"), "text").where("text != ''")
+    texts = keyed.mapInArrow(places, "key long, lines array<struct<line: long, size: int>>").dropDuplicates(["key"])
+    placed = texts.select("key", F.posexplode("lines").alias("at", "x")).select("key", "at", "x.line", "x.size").join(common, "line", "left")
+    ordered = placed.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("at", "template", "line", "size"))).alias("lines"))
+    with_common = ordered.where(F.exists("lines", lambda x: x["template"].isNotNull()))
+    found = materialize(with_common.mapInArrow(look_around, "key long, line long, template long, around long"), "surroundings")
+    enough = found.select("template", "around").distinct().groupBy("template").count().where(F.col("count") >= min_documents)
+    return found.join(enough, "template", "left_semi").select("key", "line")
 
 
 def drop_recurring_lines(
     documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", min_documents: int = 10, similarity: float = 0.8
 ) -> DataFrame:
-    """The documents without the lines whose template recurs in ``min_documents`` or more.
+    """The documents without the lines whose template recurs in ``min_documents`` or more
+    different surroundings.
 
     Lines are separated by \\n; a line is compared by its tokens, with numbers as fields.
     Every row and every other column is kept. A null or empty text stays as it is, and a
@@ -156,11 +200,6 @@ def drop_recurring_lines(
     texts = documents.select(F.col(text_column).alias("text"))
     found = recurring_lines(texts, min_documents=min_documents, similarity=similarity)
 
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lines = [list({line_key(m) for m in _lines(text)}) for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(lines, pa.list_(pa.int64()))], names=["key", "lines"])
-
     def drop(texts: pd.Series, lines: pd.Series) -> pd.Series:
         kept = []
         for text, gone in zip(texts, lines, strict=True):
@@ -168,12 +207,11 @@ def drop_recurring_lines(
             kept.append("\n".join(x for x in text.split("\n") if line_key(masked(x)) not in gone) if gone else text)
         return pd.Series(kept, dtype=object)
 
-    keyed = texts.select(F.xxhash64("text").alias("key"), "text")
-    there = keyed.mapInArrow(occurrences, "key long, lines array<long>").select("key", F.explode("lines").alias("line"))
-    gone = there.join(found, "line", "left_semi").groupBy("key").agg(F.collect_set("line").alias("__gone")).withColumnRenamed("key", "__key")
+    gone = found.groupBy(F.col("key").alias("__key")).agg(F.collect_set("line").alias("__gone"))
     rows = documents.join(gone, F.xxhash64(documents[text_column]) == gone["__key"], "left")
     changed = F.when(F.col("__gone").isNotNull(), F.pandas_udf(drop, "string")(text_column, "__gone")).otherwise(F.col(text_column))
     return rows.withColumn(text_column, changed).select(*documents.columns)
 
 
-_COUNTS = pa.schema([("leaf", pa.string()), ("line", pa.string()), ("before", pa.int64()), ("documents", pa.int64())])
+_COUNTS = pa.schema([("leaf", pa.string()), ("line", pa.string()), ("documents", pa.int64())])
+_PLACES = pa.list_(pa.struct([("line", pa.int64()), ("size", pa.int32())]))

@@ -230,3 +230,14 @@ def test_copies_do_not_protect_boilerplate(spark):
     rows += [(100 + i, "\n".join([*article[:3], line, *article[3:]])) for i in range(40)]
     kept = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {r.doc_id: r.text for r in kept.collect()} == {i: text.replace(f"{line}\n", "") for i, text in rows}
+
+
+def test_blocks_of_boilerplate_go_whole(spark):
+    rng = random.Random(7)
+    header, notice = ("\n".join(_text(rng, 8) for _ in range(4)) for _ in range(2))
+    bodies = [f"{_text(rng, 60)}\n{{}}{_text(rng, 50)}" for _ in range(12)]
+    rows = [(i, f"{header}\n{body.format(notice + chr(10))}") for i, body in enumerate(bodies)]
+    article = [_text(rng, 30) for _ in range(12)]
+    near = [(100 + i, "\n".join(_text(rng, 30) if k == i % 12 else x for k, x in enumerate(article))) for i in range(36)]
+    kept = line_templates.drop_recurring_lines(spark.createDataFrame(rows + near, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in kept.collect()} == {i: body.format("") for i, body in enumerate(bodies)} | dict(near)
