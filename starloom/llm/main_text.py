@@ -34,6 +34,9 @@ _OTHER_WORDS = frozenset(
     "sponsored subscribe subscription toolbar widget complementary contentinfo search respond replies discussion alert".split()
 )
 
+#: Characters of running text that make a sentence rather than a caption or a notice.
+_SENTENCE = 40
+
 
 def _label(tag: str, attributes: str) -> tuple[str, bool]:
     """The element's part of a path, and whether it stands beside the article."""
@@ -53,15 +56,16 @@ def page_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     Markup, hidden elements and the parts beside an article are left out. Character
     references are decoded, and white space within a block becomes one space.
     """
-    stack: list[tuple[str, str, bool]] = []
-    blocks, buffer, at, links, skipped = [], [], 0, 0, 0
+    stack: list[tuple[str, str, bool, int]] = []
+    blocks, buffer, at, links, skipped, parts = [], [], 0, 0, 0, 0
 
     def close_block() -> None:
         nonlocal links
         text = " ".join(html.unescape("".join(buffer)).split())
         if text:
-            path = tuple(label for tag, label, _ in stack if tag not in _TEXT_BLOCKS and tag not in _INLINE)
-            blocks.append((path, text, min(links, len(text))))
+            path = tuple(label for tag, label, *_ in stack if tag not in _TEXT_BLOCKS and tag not in _INLINE)
+            beside = tuple(part for *_, part in stack if part)
+            blocks.append(((path, text, min(links, len(text))), beside, any(tag in ("h1", "main") for tag, *_ in stack)))
         buffer.clear()
         links = 0
 
@@ -75,7 +79,7 @@ def page_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         end = found.start() if found else len(page)
         if end > at and not skipped:
             buffer.append(page[at:end])
-            if any(tag == "a" for tag, _, _ in stack):
+            if any(tag == "a" for tag, *_ in stack):
                 links += end - at
         if not found:
             break
@@ -103,23 +107,73 @@ def page_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
                 if stack[i][0] not in _INLINE and stack[i][0] not in _TEXT_BLOCKS:
                     break
         label, aside = _label(tag, found[3])
-        inside = any(t in ("article", "main") for t, _, _ in stack)
-        hidden = tag in _HIDDEN or (aside and tag not in ("html", "body", "article", "main")) or (tag == "header" and not inside)
-        stack.append((tag, label, hidden))
+        inside = any(t in ("article", "main") for t, *_ in stack)
+        aside = aside and tag not in ("html", "body", "article", "main")
+        may_wrap = aside and tag not in _INLINE and (tag == "form" or tag not in _OTHER_PARTS)
+        hidden = tag in _HIDDEN or (aside and not may_wrap) or (tag == "header" and not inside)
+        parts += may_wrap
+        stack.append((tag, label, hidden, parts if may_wrap else 0))
         skipped += hidden
         if tag in _RAW:
             close = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
             at = close.end() if close else len(page)
             pop_to(len(stack) - 1)
     close_block()
-    return blocks
+    return _without_parts(blocks)
+
+
+def _running(text: str, links: int) -> int:
+    """Characters of running text in a block; text in links counts against it."""
+    return max(0, len(text) - 2 * links)
+
+
+def _without_parts(blocks: list[tuple[tuple[tuple[str, ...], str, int], tuple[int, ...], bool]]) -> list[tuple[tuple[str, ...], str, int]]:
+    """The blocks outside all parts that are named like something beside the article.
+
+    A part that holds most of the running text is a wrapper of the article, whatever its
+    name, if the headline is in it or if no sentence stands outside. Long comments are not.
+    """
+    sizes, sentences, headed = defaultdict(int), defaultdict(int), set()
+    for (_, text, links), beside, headline in blocks:
+        n = _running(text, links)
+        for part in (0, *beside):
+            sizes[part] += n
+            sentences[part] += n >= _SENTENCE
+            if headline:
+                headed.add(part)
+    wrappers = {part for part, n in sizes.items() if part and 2 * n > sizes[0] and (part in headed or sentences[part] == sentences[0])}
+    return [b for b, beside, _ in blocks if wrappers.issuperset(beside)]
+
+
+def widened(path: tuple[str, ...], blocks: list[tuple[tuple[str, ...], str, int]]) -> tuple[str, ...]:
+    """The container of the whole article of which ``path`` holds the largest part.
+
+    This is the outermost article or main element around it. Without one, it is the
+    outermost container that has text of its own, such as a title, or other children with at
+    least a quarter as much running text.
+    """
+    for depth, label in enumerate(path, 1):
+        if label.split(".")[0] in ("article", "main"):
+            return path[:depth]
+    sizes = [(p, _running(text, links)) for p, text, links in blocks]
+    found = path
+    for depth in range(len(path) - 1, 0, -1):
+        around, inner = path[:depth], path[: depth + 1]
+        within = sum(n for p, n in sizes if p[: depth + 1] == inner)
+        beside = sum(n for p, n in sizes if p[:depth] == around) - within
+        titled = any(n for p, n in sizes if p == around) and around[-1].split(".")[0] not in ("html", "body")
+        if titled or 4 * beside >= within > 0:
+            found = around
+        elif beside:
+            break
+    return found
 
 
 def best_container(blocks: list[tuple[tuple[str, ...], str, int]]) -> tuple[tuple[str, ...], float]:
-    """The container path with the most running text, and its score.
+    """The container path of the article around the most running text, and its score.
 
     Text counts fully for its own container and half for each next one outside; text in
-    links counts against it.
+    links counts against it. The best container is then widened to the whole article.
     """
     scores: dict[tuple[str, ...], float] = defaultdict(float)
     for path, text, links in blocks:
@@ -127,7 +181,8 @@ def best_container(blocks: list[tuple[tuple[str, ...], str, int]]) -> tuple[tupl
         for depth in range(len(path), 0, -1):
             scores[path[:depth]] += value
             value /= 2
-    return max(scores.items(), key=lambda x: (x[1], len(x[0]), x[0]), default=((), 0.0))
+    path, score = max(scores.items(), key=lambda x: (x[1], len(x[0]), x[0]), default=((), 0.0))
+    return widened(path, blocks), score
 
 
 def article(page: str, path: str | None) -> str:

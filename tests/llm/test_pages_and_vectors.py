@@ -23,6 +23,17 @@ def test_articles_without_the_rest_of_the_page(spark):
     assert [found[n].text for n in (4, 5, 6)] == ["", "", "Only this"]
 
 
+def test_articles_of_several_containers_stay_whole(spark):
+    first, second = "A sentence about the background. " * 9, "A longer sentence about all of the results. " * 9
+    whole = f"Title\n\nIntro\n\n{first.strip()}\n\n{second.strip()}"
+    parts = f'<h1>Title</h1><p>Intro</p><section class="background"><p>{first}</p></section><section class="results"><p>{second}</p></section>'
+    frames = ["<article>{}</article>", '<div class="post">{}</div>', '<div class="content has-sidebar"><div class="text">{}</div></div>', '<form id="search-page"><main>{}</main></form>']
+    rest = '<div class="sidebar"><p>Other things that are here to read on this site.</p></div>'
+    pages = [(i, f"https://site{i}.example/", f"<html><body>{frame.format(parts)}{rest}</body></html>") for i, frame in enumerate(frames)]
+    found = main_text.extract_articles(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == dict.fromkeys(range(len(frames)), whole)
+
+
 def test_nearest_vectors_against_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = (rng.normal(size=(12, 16))[rng.integers(0, 12, 900)] + 0.4 * rng.normal(size=(900, 16))).astype(np.float32)
