@@ -14,18 +14,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+_DAY_AND_MONTH = "|".join(f"[0-3]?[0-9][{mark}][0-3]?[0-9][{mark}]" for mark in "./-")
+#: Groupings with an area code, French pairs, German and British area codes with a long
+#: number, and any number with a country code.
+_PHONES = (
+    r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{3}[ .-])[0-9]{2,4}[ .-][0-9]{2,4}(?:[ .-][0-9]{2,4})?(?![0-9])",
+    r"(?:\+33[ .-]?(?:\(0\)[ .-]?)?|0)[1-9](?:[ .-]?[0-9]{2}){4}(?![0-9])",
+    r"(?:0[1-9][0-9]{1,3}|\(0[1-9][0-9]{1,3}\)|0[1-9][0-9]{4})(?: ?[/-] ?| )[0-9]{3,9}(?:[ -][0-9]{2,5}){0,2}(?![0-9])",
+    r"\+[0-9](?:[ ./()-]{0,2}[0-9]){7,14}(?![0-9])",
+)
 #: What counts as personal data, in order of precedence.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "secret": r"(?<![0-9A-Za-z])[0-9a-fA-F]{32,128}(?![0-9A-Za-z])",
+    "iban": r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2} ?[0-9A-Z]{4}(?: ?(?=[A-Z]{0,3}[0-9])[0-9A-Z]{4}){1,6}(?: ?(?=[A-Z]{0,2}[0-9])[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
     "address": rf"(?<![0-9.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?[0-9])",
-    "date": r"(?<![0-9/.-])(?:(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9]|[0-3][0-9][./][01][0-9][./](?:19|20)[0-9]{2})(?![0-9])",
-    "phone": r"(?<![0-9+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{3}[ .-])[0-9]{2,4}[ .-][0-9]{2,4}(?:[ .-][0-9]{2,4})?(?![0-9])|\+[0-9]{8,15}(?![0-9])",
+    "date": rf"(?<![0-9/.-])(?:(?:19|20)[0-9]{{2}}-[01][0-9]-[0-3][0-9]|(?:{_DAY_AND_MONTH})(?:19|20)[0-9]{{2}})(?![0-9])",
+    "phone": rf"(?<![0-9+])(?:{'|'.join(_PHONES)})",
     "number": r"(?<![0-9A-Za-z])(?:[0-9]{4}[ -][0-9]{4}[ -][0-9]{4}[ -][0-9]{4}|[0-9]{12,19})(?![0-9A-Za-z])",
 }
 _DIGITS_FIRST = "|".join(PATTERNS[k] for k in ("address", "date", "phone", "number"))
-#: The last four start with a sign or digit, which one look at the next character tells.
-_ANY = f"{PATTERNS['email']}|{PATTERNS['secret']}|(?=[+(0-9])(?:{_DIGITS_FIRST})"
+#: These four start with a sign or digit, which one look at the next character tells.
+_ANY = f"{PATTERNS['email']}|{PATTERNS['secret']}|{PATTERNS['iban']}|(?=[+(0-9])(?:{_DIGITS_FIRST})"
 _FIRST_DAY, _YEARS, _DAYS = "1900-01-01", 200, 365
 
 
@@ -84,23 +94,43 @@ def _number(value: Column, key: str) -> Column:
 
 def _phone(value: Column, key: str) -> Column:
     """The country code stays."""
-    code = F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ (.-])", 0)
+    code = F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ (./-])", 0)
     rest = F.substring(value, F.length(code) + 1, F.length(value))
     return F.concat(code, _into_format(rest, permuted_digits(F.regexp_replace(rest, "[^0-9]", ""), key)))
 
 
+def _iban(value: Column, key: str) -> Column:
+    """Country and letters stay, and the check digits fit the new number."""
+    body = F.substring(value, F.lit(5), F.length(value))
+    moved = _into_format(body, permuted_digits(F.regexp_replace(body, "[^0-9]", ""), key))
+
+    def checked(new: Column) -> Column:
+        characters = F.split(F.concat(F.regexp_replace(new, " ", ""), F.substring(value, 1, 2), F.lit("00")), "")
+        numbers = F.transform(F.filter(characters, lambda c: c != ""), lambda c: F.when(c.rlike("[0-9]"), c.cast("int")).otherwise(F.ascii(c) - 55))
+        rest = F.aggregate(numbers, F.lit(0), lambda a, n: ((a * F.when(n > 9, 100).otherwise(10) + n) % 97).cast("int"))
+        return F.concat(F.substring(value, 1, 2), F.lpad((98 - rest).cast("string"), 2, "0"), new)
+
+    return F.transform(F.array(moved), checked)[0]
+
+
 def _date(value: Column, key: str) -> Column:
     """Another date of the same notation; text that is no date in range is permuted as
-    digits, which leaves no original behind."""
+    digits, which leaves no original behind. The month comes first only where the day
+    can't."""
+    year_first, mark = value.rlike("^[0-9]{4}-"), F.regexp_extract(value, "[./-]", 0)
+    padded, plain = value.rlike("^[0-9]{2}.[0-9]{2}."), F.translate(value, ".-", "//")
+    month_first = F.try_to_timestamp(plain, F.lit("d/M/yyyy")).isNull()
 
     def for_style(make: Callable[[str], Column]) -> Column:
-        return F.when(value.rlike("^[0-9]{4}-"), make("yyyy-MM-dd")).when(value.contains("."), make("dd.MM.yyyy")).otherwise(make("dd/MM/yyyy"))
+        by_month = F.when(padded, make("MM/dd/yyyy")).otherwise(make("M/d/yyyy"))
+        by_day = F.when(padded, make("dd/MM/yyyy")).otherwise(make("d/M/yyyy"))
+        return F.when(year_first, make("yyyy/MM/dd")).when(month_first, by_month).otherwise(by_day)
 
-    day = F.datediff(for_style(lambda style: F.try_to_timestamp(value, F.lit(style)).cast("date")), F.lit(_FIRST_DAY).cast("date")).cast("long")
+    day = F.datediff(for_style(lambda style: F.try_to_timestamp(plain, F.lit(style)).cast("date")), F.lit(_FIRST_DAY).cast("date")).cast("long")
     moved = _feistel(F.floor(day / _DAYS), day % _DAYS, F.lit(_YEARS), F.lit(_DAYS), key, F.lit("date"))
     number = F.transform(F.array(moved), lambda m: m["l"] * _DAYS + m["r"])[0]
     new = F.date_add(F.lit(_FIRST_DAY).cast("date"), number.cast("int"))
-    return F.when((day >= 0) & (day < _YEARS * _DAYS), for_style(lambda style: F.date_format(new, style))).otherwise(
+    return F.when((day >= 0) & (day < _YEARS * _DAYS), F.replace(for_style(lambda style: F.date_format(new, style)), F.lit("/"), mark)).otherwise(
         _into_format(value, permuted_digits(F.regexp_replace(value, "[^0-9]", ""), key))
     )
 
@@ -119,6 +149,7 @@ def pseudonym(value: Column, key: str) -> Column:
     return (
         F.when(full["email"], F.concat(F.substring(digest, 1, 12), F.lit("@"), F.substring(digest, 13, 8), F.lit(".example")))
         .when(full["secret"], F.substring(F.repeat(digest, 2), F.lit(1), F.length(value)))
+        .when(full["iban"], _iban(value, key))
         .when(full["address"], _address(value, key))
         .when(full["date"], _date(value, key))
         .when(full["phone"], _phone(value, key))

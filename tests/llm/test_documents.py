@@ -175,6 +175,25 @@ def test_pseudonyms_keep_format_and_links(spark, nothing):
     assert pii.pseudonymise(nothing, "secret").count() == 0
 
 
+def test_pseudonyms_of_national_notations(spark):
+    """The account numbers are the published examples of their format; nobody owns them."""
+    phones = ["+33 1 23 45 67 89", "01 23 45 67 89", "+49 151 23456789", "030 12345678", "0171/2345678", "+34 612 34 56 78", "+44 20 7946 0958"]
+    dates = ["12/25/1999", "1.5.1984", "01.05.1984", "25-12-1999"]
+    accounts = ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "FR1420041010050500013M02606"]
+    private = phones + dates + accounts
+    rows = spark.createDataFrame([(1, " and ".join(private))], "doc_id long, text string")
+    found = pii.pseudonymise(rows, "secret").first()
+    new = found.text.split(" and ")
+    assert found.n_replaced == len(private) and all(a != b for a, b in zip(private, new, strict=True))
+    assert [re.sub("[0-9]", "9", x) for x in new[:7] + new[11:]] == [re.sub("[0-9]", "9", x) for x in phones + accounts]
+    month, day, _ = map(int, new[7].split("/"))
+    assert month <= 12 and day <= 31
+    assert [int(x) for x in new[8].split(".")] == [int(x) for x in new[9].split(".")]
+    for account in (x.replace(" ", "") for x in new[11:]):
+        assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+    assert new[11] == new[12].replace(" ", "")
+
+
 def test_digits_are_permuted_one_to_one(spark):
     codes = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("n"))
     assert codes.select(pii.permuted_digits(F.col("n"), "k").alias("p")).distinct().where("length(p) = 3").count() == 1000
