@@ -12,6 +12,9 @@ Each module holds one operator as a function from DataFrames to a DataFrame:
 * ``language_id``     - predict a text's language by cross-parsing it.
 * ``main_text``       - extract the article of web pages by per-host consensus.
 * ``vector_search``   - nearest neighbours with a hierarchical k-means tree.
+* ``weighted_fingerprints`` - estimate how alike texts are by consistent weighted sampling.
+* ``word_variants``   - group spelling variants with grams of variable length.
+* ``periodic_runs``   - find and cut down stretches that repeat a short unit.
 
 ``text_arrays`` and ``word_tokens`` hold what several of them share, and ``queries``
 applies each operator to the tables of a folder.
