@@ -16,11 +16,10 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starloom.llm.text_arrays import mix, slices, span_hashes, utf8, white_space, word_spans
 
@@ -123,19 +122,10 @@ def with_fingerprints(documents: DataFrame, columns: Mapping[str, str] | None =
     return documents.mapInArrow(run, StructType([*documents.schema.fields, *added]))
 
 
-@F.pandas_udf(DoubleType())
-def _agreement(a: pd.Series, b: pd.Series) -> pd.Series:
-    known = (a.notna() & b.notna()).to_numpy()
-    kind = f"S{_HEX_DIGITS}"
-    x, y = ("".join(s[known]).encode() for s in (a, b))
-    equal = (np.frombuffer(x, kind) == np.frombuffer(y, kind)).reshape(-1, SAMPLES)
-    out = np.full(len(a), np.nan)
-    out[known] = equal.mean(axis=1) if len(equal) else 0.0
-    return pd.Series(out).where(known, None)
-
-
 def likeness(a: Column | str, b: Column | str) -> Column:
     """Share of samples on which two fingerprints agree, from 0 to 1: an estimate of the
     texts' generalised Jaccard similarity with a standard error of at most 0.045. Null
     where a fingerprint is null."""
-    return _agreement(a, b)
+    samples = [F.split(c, rf"(?<=\G.{{{_HEX_DIGITS}}})", SAMPLES) for c in (a, b)]
+    equal = F.zip_with(*samples, lambda x, y: x == y)
+    return F.size(F.filter(equal, lambda same: same)) / F.lit(SAMPLES)
