@@ -60,7 +60,7 @@ class TableSpec:
 
 
 def _int_bounds(type_: str) -> tuple[int, int] | None:
-    return {"smallint": (-(2**15), 2**15 - 1), "int": (-(2**31), 2**31 - 1)}.get(type_)
+    return {t: (-(2 ** (b - 1)), 2 ** (b - 1) - 1) for t, b in (("smallint", 16), ("int", 32), ("bigint", 64))}.get(type_)
 
 
 def _decimal_limit(type_: str) -> int | None:
@@ -116,23 +116,49 @@ def _long_counts(df: DataFrame, table: str, counts: Sequence[tuple[str, Column]]
     return agg.select(F.lit(table).alias("table_name"), F.inline(pairs))
 
 
-def not_null_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Nulls in each required column other than the surrogate key."""
+def _null_counts(df: DataFrame, spec: TableSpec) -> list[tuple[str, Column]]:
     required = [c.name for c in spec.columns if not c.nullable and c.name != spec.surrogate_key]
-    counts = [
-        (n, F.count_if(col(n).isNull()) if n in df.columns else F.count(F.lit(1))) for n in required
-    ]
-    return _long_counts(df, spec.name, counts)
+    return [(n, F.count_if(col(n).isNull()) if n in df.columns else F.count(F.lit(1))) for n in required]
 
 
-def fit_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Non-null values that would not fit their column."""
+def _fit_counts(df: DataFrame, spec: TableSpec) -> list[tuple[str, Column]]:
     counts = []
     for c in fit_columns(spec):
         pred = _fit_violation(df, c)
-        if pred is not None:
-            counts.append((c.name, F.count_if(col(c.name).isNotNull() & pred)))
-    return _long_counts(df, spec.name, counts)
+        broken = F.lit(False) if pred is None else F.coalesce(col(c.name).isNotNull() & pred, F.lit(False))
+        counts.append((c.name, F.count_if(broken)))
+    return counts
+
+
+def not_null_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Nulls in each required column other than the surrogate key."""
+    return _long_counts(df, spec.name, _null_counts(df, spec))
+
+
+def fit_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Non-null values that would not fit their column; 0 for declared columns that the
+    table does not fill."""
+    return _long_counts(df, spec.name, _fit_counts(df, spec))
+
+
+def assert_rows_fit(df: DataFrame, specs: Sequence[TableSpec]) -> None:
+    """Fail with ``ContractViolation`` when a row of ``df`` breaks a not-null or fit rule of
+    one of the tables made from it.
+
+    All rules of all tables are counted in one pass over ``df``. Columns that a table gets
+    only later (totals, constants) are left to the check of that table.
+    """
+    counts = []
+    for spec in specs:
+        here = TableSpec(spec.name, tuple(c for c in spec.columns if c.name in df.columns), surrogate_key=spec.surrogate_key)
+        wanted = {c.name for c in fit_columns(spec)}
+        here = TableSpec(here.name, here.columns, surrogate_key=here.surrogate_key, fit_columns=tuple(n for n in here.names if n in wanted))
+        counts += [(f"{spec.name}.{n}: nulls", c) for n, c in _null_counts(df, here)]
+        counts += [(f"{spec.name}.{n}: values that do not fit", c) for n, c in _fit_counts(df, here)]
+    found = df.agg(*[c.alias(f"_v{i}") for i, (_, c) in enumerate(counts)]).first()
+    problems = [f"{name}, in {n} rows" for (name, _), n in zip(counts, found, strict=True) if n]
+    if problems:
+        raise ContractViolation("; ".join(problems))
 
 
 def unique_violations(df: DataFrame, spec: TableSpec, key: Sequence[str]) -> DataFrame:
@@ -176,8 +202,8 @@ def assert_valid(tables: Mapping[str, tuple[DataFrame, TableSpec]]) -> None:
     Collects only the violation counts (a row per checked column or key), never table rows.
     """
     problems: list[str] = []
-    counted = check_not_null(tables).unionByName(check_value_fits(tables), allowMissingColumns=False)
-    for r in counted.where("violations > 0").collect():
+    counted = [_long_counts(df, spec.name, _null_counts(df, spec) + _fit_counts(df, spec)) for df, spec in tables.values()]
+    for r in _union(counted).where("violations > 0").collect():
         problems.append(f"{r.table_name}.{r.column_name}: {r.violations} violating values")
     if any(spec.unique for _, spec in tables.values()):
         for r in check_unique(tables).where("duplicated_keys > 0").collect():

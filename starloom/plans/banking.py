@@ -202,7 +202,10 @@ FACT_BANKING_CAMPAIGN = TableSpec(
         ColumnSpec("subscribed", "boolean", nullable=False, default=False),
     ),
     surrogate_key="campaign_skey",
-    fit_columns=("balance", "contact", "duration", "campaign", "poutcome", "previous", "pdays"),
+    fit_columns=(
+        "balance", "contact", "duration", "campaign", "poutcome", "previous", "pdays", "duration_seconds", "campaign_contacts",
+        "pdays_since_last_contact", "previous_contacts", "contact_method", "poutcome_result",
+    ),
 )
 
 
@@ -222,33 +225,25 @@ def fact_banking_campaign(clean: DataFrame, validate: bool = True) -> DataFrame:
     return conform(keyed, FACT_BANKING_CAMPAIGN)
 
 
-def _measure(name: str) -> Column:
-    """A loaded measure in its column's type; a number that does not fit is an error."""
-    type_ = FACT_BANKING_CAMPAIGN.column(name).type
-    return F.round(col(name), 2).cast(type_) if name == "balance" else col(name).cast(type_)
-
-
 def link_client_key(clean: DataFrame, dim: DataFrame) -> DataFrame:
     """Campaign rows with ``client_skey`` looked up in the client dimension (null-safe on
-    all five attributes, default converted as in the dimension).
+    all five attributes, default converted as in the dimension). Fails where the campaign
+    fact does: on a missing date or outcome and on values that do not fit.
 
     Adaptive execution broadcasts the dimension when its bytes allow it, and otherwise
     splits a hot profile of the shuffled join.
     """
     profile = clean.select(
-        *[col(c) for c in CAMPAIGN_MEASURES[:1]],
-        *[col(c) for c in CAMPAIGN_MEASURES[1:]],
+        *[F.round(col(c), 2).alias(c) if c == "balance" else col(c) for c in CAMPAIGN_MEASURES],
         *[col(c).alias(f"_p_{c}") for c in PROFILE_COLUMNS],
     ).withColumn("_p_default", db_boolean(col("_p_default")))
     lookup = dim.select("client_skey", *[col(c).alias(f"_d_{c}") for c in PROFILE_COLUMNS])
     cond = [col(f"_p_{c}").eqNullSafe(col(f"_d_{c}")) for c in PROFILE_COLUMNS]
-    joined = profile.join(lookup, cond, "left").select(
-        *[_measure(c).alias(c) for c in CAMPAIGN_MEASURES],
-        "client_skey",
-    )
+    joined = profile.join(lookup, cond, "left").select(*CAMPAIGN_MEASURES, "client_skey")
     order = [sort_key(col(c)) for c in CAMPAIGN_MEASURES] + [sort_key(col("client_skey"))]
     keyed = with_dense_key(joined, "campaign_skey", order)
-    return keyed.select("campaign_skey", "client_skey", *CAMPAIGN_MEASURES)
+    assert_valid({"fact": (keyed, FACT_BANKING_CAMPAIGN)})
+    return conform(keyed, FACT_BANKING_CAMPAIGN).select("campaign_skey", "client_skey", *CAMPAIGN_MEASURES)
 
 
 def client_profile_conversion(linked: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from starloom.operators.columns import col
 from starloom.operators.contracts import ColumnSpec, TableSpec, assert_valid, conform
 from starloom.operators.keys import sort_key, with_dense_key
 from starloom.operators.reshape import flatten_nested
+from starloom.session import materialize
 
 LEAF_COLUMNS = ("country_code", "country_name", "indicator_code", "indicator_name", "year", "value")
 SERIES = ("country_code", "indicator_code")
@@ -27,11 +28,12 @@ def flatten_indicator_leaves(docs: DataFrame) -> DataFrame:
     return flatten_nested(docs, ["country_code", "country_name"], "indicators", "years").select(*LEAF_COLUMNS)
 
 
-def flatten_indicators(leaves: DataFrame) -> DataFrame:
+def flatten_indicators(leaves: DataFrame, final_types: bool = True) -> DataFrame:
     """Parsed leaves: ``value`` a double when the whole text is a plain decimal number
     (else null, as for ``..``, ``1,200.5`` and ``NaN``); rows missing year, value or a code
     are dropped; ``year`` is the integer part of its text. A surviving year that is no
-    number fails the job. Repeated leaves stay."""
+    number fails the job. Repeated leaves stay. With ``final_types=False`` years stay wide,
+    so that the table checks see those beyond 32 bits."""
     parsed = leaves.select(
         "country_code", "country_name", "indicator_code", "indicator_name", "year",
         parse_double(empty_to_null(col("value"))).alias("value"),
@@ -39,7 +41,10 @@ def flatten_indicators(leaves: DataFrame) -> DataFrame:
     kept = parsed.dropna(subset=["year", "value", "country_code", "indicator_code"])
     year_number = parse_double(col("year"))
     msg = F.concat(F.lit("indicator year is not a number: '"), col("year"), F.lit("'"))
-    year = F.when(year_number.isNull(), F.raise_error(msg).cast("int")).otherwise(year_number.cast("int"))
+    wide = F.greatest(F.least(year_number, F.lit(2.0**62)), F.lit(-(2.0**62))).cast("bigint")
+    year = F.when(year_number.isNull(), F.raise_error(msg).cast("bigint")).otherwise(wide)
+    if final_types:
+        year = year.cast("int")
     return kept.select("country_code", "country_name", "indicator_code", "indicator_name", year.alias("year"), "value")
 
 
@@ -129,9 +134,10 @@ def indicator_value_rows(flat: DataFrame) -> DataFrame:
 
 def fact_indicator_value(flat: DataFrame, validate: bool = True) -> DataFrame:
     """Every surviving leaf as (country_code padded to 3, indicator_code, year, value),
-    duplicates kept."""
+    duplicates kept. The documents are read once: the checks run on the rows as written."""
     rows = indicator_value_rows(flat)
     if validate:
+        rows = materialize(rows, "indicator-values")
         assert_valid({FACT_INDICATOR_VALUE.name: (rows, FACT_INDICATOR_VALUE)})
     return conform(rows, FACT_INDICATOR_VALUE)
 
@@ -172,6 +178,31 @@ def indicator_country_rank(fact: DataFrame) -> DataFrame:
     )
 
 
+def country_peers(ranks: DataFrame, k: int = 5, least_shared: int = 10) -> DataFrame:
+    """The ``k`` countries closest to each country by where both stand on the indicators
+    that they share.
+
+    A country's position on an indicator in a year is 0 for the first and 1 for the last of
+    at least two ranked countries. The distance of two countries is the mean difference of
+    their positions wherever both have one, in at least ``least_shared`` places; ties go to
+    the smaller code. Positions are gathered per indicator and year, at most one for each
+    country, and their differences are summed up per pair of countries before any shuffle,
+    so what is shuffled depends on the number of countries alone.
+    """
+    position = ((col("rank") - 1) / (col("countries") - 1)).alias("position")
+    placed = ranks.where(col("countries") > 1).select("indicator_code", "year", "country_code", position)
+    lists = placed.groupBy("indicator_code", "year").agg(F.sort_array(F.collect_list(F.struct("country_code", "position"))).alias("p"))
+    pairs = F.expr(
+        "flatten(transform(p, (a, i) -> transform(slice(p, i + 2, size(p)),"
+        " b -> named_struct('country_code', a.country_code, 'peer_code', b.country_code, 'gap', abs(a.position - b.position)))))"
+    )
+    half = lists.select(F.inline(pairs)).groupBy("country_code", "peer_code").agg(F.count(F.lit(1)).alias("shared"), F.round(F.avg("gap"), 10).alias("distance"))
+    both = F.array(F.struct("country_code", "peer_code"), F.struct(col("peer_code").alias("country_code"), col("country_code").alias("peer_code")))
+    candidates = half.where(col("shared") >= least_shared).select("shared", "distance", F.inline(both))
+    place = F.row_number().over(Window.partitionBy("country_code").orderBy("distance", "peer_code"))
+    return candidates.withColumn("rank", place).where(col("rank") <= k).select("country_code", col("rank").cast("int").alias("rank"), "peer_code", "shared", "distance")
+
+
 def indicator_latest_value(fact: DataFrame) -> DataFrame:
     latest = F.max(F.struct("year", "value", "n_values"))
     g = yearly_means(fact).groupBy(*SERIES).agg(latest.alias("_l"))

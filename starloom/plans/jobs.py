@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.plans import banking, indicators, loans, warehouse
-from starloom.session import scratch_location
+from starloom.plans import banking, incremental, indicators, loans, quality, warehouse
+from starloom.session import materialize, scratch_location
+from starloom.sources.files import open_files
 from starloom.sources.raw import extract_sources as _extract
 from starloom.sources.raw import read_source
 from starloom.sources.sinks import write_report
@@ -82,7 +83,7 @@ def fact_banking_campaign(spark: SparkSession, location: str) -> DataFrame:
 
 
 def link_client_key(spark: SparkSession, location: str) -> DataFrame:
-    clean = _clean_contacts(spark, location)
+    clean = _wide_contacts(spark, location)
     return banking.link_client_key(clean, banking.dim_banking_client(clean))
 
 
@@ -193,7 +194,8 @@ def dim_indicator(spark: SparkSession, location: str) -> DataFrame:
 
 
 def fact_indicator_value(spark: SparkSession, location: str) -> DataFrame:
-    return indicators.fact_indicator_value(_flat(spark, location))
+    leaves = indicators.flatten_indicators(_leaves(spark, location), final_types=False)
+    return indicators.fact_indicator_value(leaves)
 
 
 def rejected_indicator_leaves(spark: SparkSession, location: str) -> DataFrame:
@@ -209,6 +211,10 @@ def indicator_country_rank(spark: SparkSession, location: str) -> DataFrame:
     return indicators.indicator_country_rank(_fact_series(spark, location))
 
 
+def country_peers(spark: SparkSession, location: str) -> DataFrame:
+    return indicators.country_peers(indicator_country_rank(spark, location))
+
+
 def indicator_latest_value(spark: SparkSession, location: str) -> DataFrame:
     return indicators.indicator_latest_value(_fact_series(spark, location))
 
@@ -289,13 +295,15 @@ def check_fact_keys(spark: SparkSession, location: str) -> DataFrame:
     return out
 
 
-def run_etl_into(spark: SparkSession, location: str, target: str, on_swapped=None) -> DataFrame:
+def run_etl_into(spark: SparkSession, location: str, target: str, on_swapped=None, from_files: bool = False) -> DataFrame:
     """The whole nightly job from raw sources to a refreshed warehouse at ``target``:
     open the sources (failing first if one is missing), clean them once, check all eight
-    tables, then stage and swap them in order. Returns table_name, rows, status."""
-    cleaned = _clean_all(spark, location).materialized()
-    warehouse.validate(cleaned)
-    tables = warehouse.warehouse_tables(cleaned)
+    tables, then stage and swap them in order. Returns table_name, rows, status.
+
+    The sources are Parquet tables or, with ``from_files``, the raw CSV and JSON files (see
+    ``starloom.sources.files.open_files``)."""
+    sources = open_files(spark, location) if from_files else _extract(spark, location)
+    tables = warehouse.checked_tables(warehouse.clean_sources(sources).materialized())
     loaded = warehouse.load_warehouse(spark, tables, target, on_swapped=on_swapped, validate_first=False)
     rows = F.when(F.col("status") == "skipped", 0).otherwise(F.col("rows")).cast("bigint")
     return loaded.select("table_name", rows.alias("rows"), "status")
@@ -304,9 +312,7 @@ def run_etl_into(spark: SparkSession, location: str, target: str, on_swapped=Non
 def load_warehouse_into(spark: SparkSession, location: str, target: str, on_swapped=None) -> DataFrame:
     """Compute the eight tables as their own jobs define them, check them all, then
     refresh them in order at ``target``."""
-    cleaned = _clean_all(spark, location).materialized()
-    warehouse.validate(cleaned)
-    tables = warehouse.warehouse_tables(cleaned)
+    tables = warehouse.checked_tables(_clean_all(spark, location).materialized())
     return warehouse.load_warehouse(spark, tables, target, on_swapped=on_swapped, validate_first=False)
 
 
@@ -318,6 +324,18 @@ def load_warehouse(spark: SparkSession, location: str) -> DataFrame:
     return load_warehouse_into(spark, location, scratch_location(spark, "warehouse"))
 
 
+def column_profile(spark: SparkSession, location: str) -> DataFrame:
+    """Nulls, missing-value tokens and distinct values of every flat raw column."""
+    contacts = quality.column_profile(_contacts(spark, location), "bank_contacts")
+    return contacts.unionByName(quality.column_profile(_sheet(spark, location), "school_loans"))
+
+
+def contact_history(spark: SparkSession, location: str) -> DataFrame:
+    """Every version of every contact, stored beside the warehouse."""
+    history = incremental.contact_history(_clean_contacts(spark, location))
+    return write_report(history, scratch_location(spark, "warehouse"), "contact_history")
+
+
 # --- models ------------------------------------------------------------------------------
 
 def subscription_propensity(spark: SparkSession, location: str) -> DataFrame:
@@ -334,3 +352,25 @@ def client_segments(spark: SparkSession, location: str) -> DataFrame:
     from starloom.plans import models
 
     return models.client_segments(_contacts(spark, location))
+
+
+def call_priority(spark: SparkSession, location: str) -> DataFrame:
+    """Subscriptions kept by calling the likeliest contacts first; the ordered call list is
+    stored beside the report."""
+    from starloom.plans import models
+
+    order = write_report(models.call_priority(_contacts(spark, location)), scratch_location(spark, "warehouse"), "call_order")
+    return models.subscriptions_by_tenth(order)
+
+
+def contact_value_by_segment(spark: SparkSession, location: str) -> DataFrame:
+    """Subscriptions and mean measures per client segment. The segments' model is stored,
+    and read back to be applied."""
+    from pyspark.ml import PipelineModel
+
+    from starloom.plans import models
+
+    clean = materialize(models.current_clean_contacts(_contacts(spark, location)), "current-contacts")
+    path = scratch_location(spark, "client-segments")
+    models.fit_segments(clean).write().save(path)
+    return models.contact_value_by_segment(models.apply_segments(PipelineModel.load(path), clean))

@@ -144,7 +144,9 @@ FACT_STUDENT_LOAN = TableSpec(
     ),
     unique=(("ope_id", "academic_year", "quarter_n"),),
     surrogate_key="loan_agg_skey",
-    fit_columns=("ope_id", "academic_year", "quarter_n", "loan_amount_usd", "disbursement_amount_usd"),
+    fit_columns=(
+        "ope_id", "academic_year", "quarter_n", "recipients_n", "loans_originated_n", "loan_amount_usd", "disbursement_amount_usd",
+    ),
 )
 
 FACT_LOAN_COLUMNS = ("ope_id", "academic_year", "quarter_n") + tuple(METRICS.values())

@@ -73,7 +73,7 @@ class CleanSources:
 def clean_sources(sources: dict[str, DataFrame]) -> CleanSources:
     """The cleaned sources with wide numbers: ``validate`` finds those that do not fit, and
     ``warehouse_tables`` narrows them afterwards."""
-    leaves = indicators.flatten_indicators(indicators.flatten_indicator_leaves(sources["country_indicators"]))
+    leaves = indicators.flatten_indicators(indicators.flatten_indicator_leaves(sources["country_indicators"]), final_types=False)
     return CleanSources(
         contacts=banking.clean_banking(sources["bank_contacts"], final_types=False),
         loans=loans.clean_student_loans(sources["school_loans"], final_types=False),
@@ -117,15 +117,32 @@ def check_value_fits(c: CleanSources) -> DataFrame:
 
 
 def validate(c: CleanSources) -> None:
-    """Fail before anything is written when any table breaks a rule."""
-    tables = unchecked_tables(c)
-    contracts.assert_valid({k: (df, TableSpec(s.name, s.columns, (), s.surrogate_key, s.fit_columns)) for k, (df, s) in tables.items()})
-    uniq = {k: v for k, v in _for_unique(tables).items() if v[1].unique}
-    contracts.assert_valid(uniq)
+    """Fail when a row breaks a not-null or fit rule of any table made from it: one pass
+    over each cleaned source."""
+    # The report leaves contacts without a marital status out, so it may be missing there.
+    report = TableSpec(REPORT_MARKETING_METRICS.name, REPORT_MARKETING_METRICS.columns[:2])
+    contracts.assert_rows_fit(c.contacts, [banking.DIM_BANKING_CLIENT, banking.FACT_BANKING_CAMPAIGN, report])
+    contracts.assert_rows_fit(c.loans, [loans.DIM_SCHOOL, loans.FACT_STUDENT_LOAN])
+    contracts.assert_rows_fit(c.leaves, [indicators.DIM_COUNTRY, indicators.DIM_INDICATOR, indicators.FACT_INDICATOR_VALUE])
+
+
+def checked_tables(c: CleanSources) -> dict[str, DataFrame]:
+    """The eight tables, every rule of theirs checked, before anything is refreshed.
+
+    Rows are checked as they are in the sources; keys must be unique in the keyed tables,
+    which are stored already and much smaller, so no source is grouped a second time.
+    """
+    validate(c)
+    tables = warehouse_tables(c)
+    keyed = {n: (df, SPECS[n]) for n, df in tables.items() if SPECS[n].unique}
+    found = contracts.check_unique(keyed).where("duplicated_keys > 0").collect()
+    if found:
+        raise contracts.ContractViolation("; ".join(f"{r.table_name} ({r.key_columns}): {r.duplicated_keys} duplicated keys" for r in found))
+    return tables
 
 
 def warehouse_tables(c: CleanSources) -> dict[str, DataFrame]:
-    """The eight final tables (keys assigned, types conformed), checks already passed."""
+    """The eight final tables: keys assigned, types conformed, rules not checked."""
     return {
         "dim_country": indicators.dim_country(c.leaves, validate=False),
         "dim_indicator": indicators.dim_indicator(c.leaves, validate=False),

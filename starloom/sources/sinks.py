@@ -29,20 +29,21 @@ log = logging.getLogger(__name__)
 FULL_REFRESH = "WRITE_TRUNCATE"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The path's file system and the path itself, as the cluster sees them."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p))
 
 
 def _rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
+    fs, s = file_system(spark, src)
+    _, d = file_system(spark, dst)
     fs.mkdirs(d.getParent())
     if not fs.rename(s, d):
         raise OSError(f"could not move {src} to {dst}")
@@ -50,7 +51,7 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
 
 def _delete_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created (staging only)."""
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
 
@@ -59,7 +60,7 @@ def restore_interrupted(spark: SparkSession, target: str) -> None:
     """Put the newest previous version back where a stop between the two renames of a
     refresh left no table."""
     parent, name = target.rstrip("/").rsplit("/", 1)
-    fs, previous = _fs(spark, f"{parent}/_previous")
+    fs, previous = file_system(spark, f"{parent}/_previous")
     if exists(spark, target) or not fs.exists(previous):
         return
     kept = [f for f in fs.listStatus(previous) if f.getPath().getName().rsplit("-", 1)[0] == name]

@@ -8,14 +8,18 @@ there.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.functions import fill_unknown, map_to_boolean, null_if_missing, parse_int
 from starloom.plans import banking
+from starloom.session import materialize
 from starloom.sources.schemas import BANK_CONTACTS
 from starloom.sources.sinks import exists
+from starloom.sources.versions import StoredTables, Version
 from starloom.streaming.sinks import changelog_writer, latest_by_key, run_to_end
 
 LATE_SECONDS = 3 * 86400
@@ -152,26 +156,12 @@ def first_delivery_stream(spark: SparkSession, landing: str, changelog: str, che
     return latest_by_key(spark, changelog, ["contact_id"], BANK_CONTACTS)
 
 
-UPSERT_COLUMNS = ("job", "marital", "education", "contact", "poutcome", "subscribed", "duration", "contacted_at", "landed_at", "source_file")
-
-
-def upsert_schema() -> T.StructType:
-    fields = {
-        "contact_id": T.LongType(), "job": T.StringType(), "marital": T.StringType(), "education": T.StringType(),
-        "contact": T.StringType(), "poutcome": T.StringType(), "subscribed": T.BooleanType(), "duration": T.IntegerType(),
-        "contacted_at": T.TimestampType(), "landed_at": T.TimestampType(), "source_file": T.StringType(), "deliveries": T.IntegerType(),
-    }
-    return T.StructType([T.StructField(k, v) for k, v in fields.items()])
+CURRENT_CONTACTS = "current_contacts"
 
 
-def upsert_latest_contacts(spark: SparkSession, landing: str, changelog: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
-    """Merge landings into a current-contacts table keyed by contact id: the delivery
-    with the latest landing time wins, and ``deliveries`` counts distinct landing times.
-    Both are idempotent aggregates (``max`` and a set of landing times, bounded by the
-    number of landings), so merging a landing again or in another batch split changes
-    nothing."""
-    stream = contact_stream(spark, landing, files_per_batch)
-    cleaned = stream.select(
+def _deliveries(raw: DataFrame) -> DataFrame:
+    """Per contact id its latest delivery, cleaned, and the landing times of all."""
+    cleaned = raw.select(
         "contact_id",
         F.struct(
             F.col("landed_at"),
@@ -184,13 +174,60 @@ def upsert_latest_contacts(spark: SparkSession, landing: str, changelog: str, ch
             parse_int(null_if_missing(F.col("duration"))).alias("duration"),
             F.col("contacted_at"),
             F.col("source_file"),
-        ).alias("_row"),
-        F.col("landed_at").alias("_landing"),
-    )
-    merged = cleaned.groupBy("contact_id").agg(F.max("_row").alias("_l"), F.collect_set("_landing").alias("_landings"))
-    out = merged.select(
-        "contact_id", *[F.col("_l").getField(c).alias(c) for c in UPSERT_COLUMNS], F.size("_landings").cast("int").alias("deliveries")
+        ).alias("latest"),
     )
-    q = _start(out.writeStream.outputMode("update").foreachBatch(changelog_writer(changelog)), checkpoint)
-    run_to_end(q)
-    return latest_by_key(spark, changelog, ["contact_id"], upsert_schema())
+    return cleaned.groupBy("contact_id").agg(F.max("latest").alias("latest"), F.collect_set("latest.landed_at").alias("landings"))
+
+
+def merge_contacts(raw: DataFrame, store: StoredTables, buckets: int = 64) -> None:
+    """Merge landed rows into the stored table of current contacts.
+
+    The table lies in ``buckets`` parts by a hash of the contact id. A merge reads and
+    replaces the parts that hold one of its ids, and all of them change at once. The latest
+    delivery wins and landing times form a set, so merging rows again changes nothing.
+    """
+    before = store.current()
+    # A table keeps the number of parts that it was created with.
+    buckets = int(before.notes.get("buckets", [str(buckets)])[0])
+    bucket = F.pmod(F.xxhash64("contact_id"), F.lit(buckets)).cast("int")
+    new = materialize(_deliveries(raw).withColumn("bucket", bucket), "new-contacts")
+    touched = [r[0] for r in new.select("bucket").distinct().collect()]
+    if not touched:
+        return
+    landings = F.array_distinct(F.flatten(F.collect_list("landings")))
+    both = reduce(DataFrame.unionByName, _stored_parts(store, before, set(touched)), new)
+    rows = both.groupBy("bucket", "contact_id").agg(F.max("latest").alias("latest"), landings.alias("landings"))
+    path = store.write(rows.repartition("bucket").sortWithinPartitions("bucket", "contact_id"), CURRENT_CONTACTS)
+    parts = {**before.parts.get(CURRENT_CONTACTS, {}), **{str(b): path for b in touched}}
+    store.commit(before, {**before.parts, CURRENT_CONTACTS: parts}, {**before.notes, "buckets": [str(buckets)]})
+
+
+def _stored_parts(store: StoredTables, version: Version, buckets: set[int] | None = None) -> list[DataFrame]:
+    """Rows of the given parts. A folder may also hold parts that a later merge replaced;
+    only those that the version takes from it count."""
+    held: dict[str, list[int]] = {}
+    for name, path in version.parts.get(CURRENT_CONTACTS, {}).items():
+        if buckets is None or int(name) in buckets:
+            held.setdefault(path, []).append(int(name))
+    return [store.spark.read.parquet(path).where(F.col("bucket").isin(names)) for path, names in held.items()]
+
+
+def current_contacts(store: StoredTables) -> DataFrame:
+    """The stored table: one row per contact id with its latest delivery and the number of
+    its ``deliveries``."""
+    none = _deliveries(store.spark.createDataFrame([], BANK_CONTACTS)).withColumn("bucket", F.lit(0))
+    rows = reduce(DataFrame.unionByName, _stored_parts(store, store.current()) or [none])
+    columns = ("job", "marital", "education", "contact", "poutcome", "subscribed", "duration", "contacted_at", "landed_at", "source_file")
+    return rows.select("contact_id", *[F.col("latest")[c].alias(c) for c in columns], F.size("landings").cast("int").alias("deliveries"))
+
+
+def upsert_latest_contacts(spark: SparkSession, landing: str, target: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
+    """Merge every landing file into the table of current contacts stored at ``target``
+    and return it as stored. A batch that is replayed after a stop changes nothing."""
+
+    def merge(batch: DataFrame, _: int) -> None:
+        merge_contacts(batch, StoredTables(batch.sparkSession, target))
+
+    stream = contact_stream(spark, landing, files_per_batch)
+    run_to_end(_start(stream.writeStream.foreachBatch(merge), checkpoint))
+    return current_contacts(StoredTables(spark, target))
