@@ -336,6 +336,18 @@ def contact_history(spark: SparkSession, location: str) -> DataFrame:
     return write_report(history, scratch_location(spark, "warehouse"), "contact_history")
 
 
+def incremental_contact_load(spark: SparkSession, location: str, loads: int = 3) -> DataFrame:
+    """Load the contact landings one group of days after the other into stored campaign
+    tables, and return the client dimension with each profile's contacts."""
+    raw, target = _contacts(spark, location), scratch_location(spark, "campaign-warehouse")
+    times = [r[0] for r in raw.select("landed_at").distinct().orderBy("landed_at").collect()]
+    for i in range(loads):
+        days = times[i * len(times) // loads : (i + 1) * len(times) // loads]
+        if days:
+            incremental.load_landings(spark, raw.where(F.col("landed_at").between(days[0], days[-1])), target)
+    return incremental.clients_with_contacts(spark, target)
+
+
 # --- models ------------------------------------------------------------------------------
 
 def subscription_propensity(spark: SparkSession, location: str) -> DataFrame:
