@@ -32,3 +32,34 @@ def test_segments_cover_every_current_contact(spark, data_dir):
     seg = models.client_segments(raw, k=4)
     assert seg.count() == raw.select("contact_id").distinct().count()
     assert {r.segment for r in seg.select("segment").distinct().collect()} <= {0, 1, 2, 3}
+
+
+def test_call_order_depends_on_nothing_known_later(spark, data_dir):
+    raw = spark.read.parquet(f"{data_dir}/sf0.001/bank_contacts.parquet")
+    order = models.call_priority(raw)
+    scored = F.col("contacted_at") >= "2024-10-01"
+    changed = raw.withColumn("duration", F.lit("1")).withColumn("y", F.when(scored, F.lit("no")).otherwise(F.col("y")))
+    again = models.call_priority(changed)
+    places = ["place", "tenth", "contact_id", "probability"]
+    assert order.select(*places).exceptAll(again.select(*places)).isEmpty()
+    sizes = [r.contacts for r in models.subscriptions_by_tenth(order).orderBy("tenth").collect()]
+    assert len(sizes) == 10 and sizes == sorted(sizes, reverse=True) and sizes[0] - sizes[-1] <= 1
+
+
+def test_calling_the_likeliest_fifth_keeps_a_quarter(spark, data_dir):
+    raw = spark.read.parquet(f"{data_dir}/sf0.01/bank_contacts.parquet")
+    tenths = models.subscriptions_by_tenth(models.call_priority(raw))
+    assert tenths.where("tenth = 2").first().cumulative_share >= 0.25
+
+
+def test_segments_separate_behaviour(spark, data_dir):
+    clean = models.current_clean_contacts(spark.read.parquet(f"{data_dir}/sf0.01/bank_contacts.parquet")).cache()
+    segmented = models.apply_segments(models.fit_segments(clean), clean)
+    report = models.contact_value_by_segment(segmented)
+    assert report.agg(F.sum("contacts"), F.sum("subscribed")).first() == clean.agg(F.count("*"), F.count_if("subscribed")).first()
+    explained = 0
+    for name in models.SEGMENT_FEATURES:
+        mean, spread = segmented.agg(F.avg(name), F.var_pop(name)).first()
+        between = report.agg(F.sum(F.col("contacts") * (F.col(f"mean_{name}") - mean) ** 2) / F.sum("contacts")).first()[0]
+        explained += between / spread / 4
+    assert explained >= 0.25
