@@ -6,21 +6,23 @@ similarity with less variance than independent hashes; ranks are tried one after
 and stop as soon as every register is filled. Bands of the signature propose candidate
 pairs, the full sets confirm them, and connected documents form a group.
 
-Documents with equal sets are merged before anything is compared. In crowded buckets the
-members are first compared with the one that shares most buckets with others, which lies
-near the middle of its group and settles most copies in one step per member. As long as
-it halves the pairs that are left, further members are drawn and compared with the other
-groups; in the end only members of different groups are compared with each other.
+Documents with equal sets are merged before anything is compared. The members of a bucket
+are first compared with its centre, the one that shares most buckets with others, which
+settles most copies in one step per member. In small buckets the members of different
+groups are then compared with each other. In crowded ones they are looked up by their
+differences from the centre: two sets are similar only if one that is not similar to the
+centre shares a good part of the other's differences, so the rarest few of those must
+contain a common one. Copies of one text differ from it in places of their own, and hardly
+any pair is left to compare.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.text_arrays import lower_ascii_codes, mix, slices, span_hashes, utf8, white_space, word_spans
@@ -28,10 +30,8 @@ from starloom.session import materialize
 
 REGISTERS = 97  # prime, so that a start and a stride give a permutation of the registers
 BANDS, ROWS = 24, 4
-#: Members drawn from a crowded bucket at a time to be compared with its other groups.
-CENTRES = 4
-#: Pairs per member up to which the groups of a bucket are compared member by member.
-FEW_PAIRS = 8
+#: Members up to which a bucket's groups are compared member by member.
+FEW_MEMBERS = 16
 _CODES, _SPACE = lower_ascii_codes(), white_space()
 
 
@@ -136,25 +136,16 @@ def _sets(documents: DataFrame, words: int) -> DataFrame:
     return documents.mapInArrow(run, f"id {id_type}, items array<long>")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) whose full sets reach the similarity."""
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) with both sets and the size of their intersection."""
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("items").alias("set_a")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("items").alias("set_b")), "b"
     )
+    return both.withColumn("common", F.size(F.array_intersect("set_a", "set_b")))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
-                x, y = x.values.to_numpy(), y.values.to_numpy()
-                merged = np.concatenate([x, y]).view(np.uint64)
-                merged.sort(kind="stable")
-                common = int((merged[1:] == merged[:-1]).sum())
-                keep.append(100 * common >= percent * (len(merged) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    id_type = sets.schema["id"].dataType.simpleString()
-    return both.select("a", "b", "set_a", "set_b").mapInArrow(run, f"a {id_type}, b {id_type}")
+def _similar(percent: int) -> Column:
+    return 100 * F.col("common") >= percent * (F.size("set_a") + F.size("set_b") - F.col("common"))
 
 
 def connected(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -181,16 +172,39 @@ def connected(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return nodes.join(found, nodes["id"] == found["a"], "left").select("id", F.coalesce("component", "id").alias("component"))
 
 
-def _pairs(placed: DataFrame, others: DataFrame, compared: DataFrame | None, percent: int, *, once: bool = False) -> DataFrame:
-    """Distinct pairs (a < b) from different groups that share a bucket and were not yet
-    compared. Sets whose sizes alone rule out the similarity are left out. ``once`` says
-    that both sides hold the same rows, so that one direction is enough."""
-    others = others.select("band", F.col("id").alias("other"), F.col("component").alias("theirs"), F.col("n_shingles").alias("size"))
+def _pairs_of_small_buckets(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs of members of different groups, neither of them the bucket's centre. Sets whose
+    sizes alone rule out the similarity are left out."""
+    members = placed.where((F.col("members") <= FEW_MEMBERS) & (F.col("id") != F.col("centre"))).select("band", "id", "n_shingles", "component")
+    others = members.select("band", F.col("id").alias("other"), F.col("component").alias("theirs"), F.col("n_shingles").alias("size"))
     near = 100 * F.least("n_shingles", "size") >= percent * F.greatest("n_shingles", "size")
-    apart = F.col("component") < F.col("theirs") if once else F.col("component") != F.col("theirs")
-    met = placed.join(others, (placed["band"] == others["band"]) & apart & near)
-    pairs = met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-    return pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti")
+    met = members.join(others, (members["band"] == others["band"]) & (F.col("component") < F.col("theirs")) & near)
+    return met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+
+
+def _pairs_of_crowded_buckets(compared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs of members of different groups that can be similar by their differences from a
+    common centre.
+
+    Let D(x) be the differences of x from centre c, and r = (100 - percent) / (100 + percent).
+    Sets x and y are similar if they differ in at most r (|x| + |y|) items, and x is not
+    similar to c if D(x) has more than r (|x| + |c|). So D(x) and D(y) share more than
+    (|D(y)| - r |y| + r |c|) / 2 items, which is above zero, and all but that many of the
+    items of D(y) contain one of D(x).
+    """
+    crowded = compared.where(F.size("difference") > 0).join(groups, compared["b"] == groups["id"]).drop("id")
+    open_centres = crowded.where("not similar").select("a").distinct()
+    r = (100 - percent) / (100 + percent)
+    shared = F.greatest(F.ceil((F.size("difference") - r * F.col("size_b") + r * F.col("size_a")) / 2 - 1e-6), F.lit(1))
+    items = crowded.join(open_centres, "a", "left_semi").select(
+        "a", "b", "similar", "component", (F.size("difference") - shared + 1).alias("needed"), F.explode("difference").alias("item")
+    )
+    counts = items.groupBy("a", "item").agg(F.count("*").alias("n"))
+    rarest = F.row_number().over(Window.partitionBy("a", "b").orderBy("n", "item"))
+    looked_up = items.join(counts, ["a", "item"]).withColumn("place", rarest).where("place <= needed").select("a", "item", "b", "component")
+    apart = items.where("not similar").select("a", "item", F.col("b").alias("other"), F.col("component").alias("theirs"))
+    met = looked_up.join(apart, ["a", "item"]).where("component <> theirs")
+    return met.select(F.least("b", "other").alias("a"), F.greatest("b", "other").alias("b"))
 
 
 def near_duplicates(
@@ -225,31 +239,23 @@ def near_duplicates(
     members = filed.select("id")
     sets = materialize(_sets(source.join(members, "id", "left_semi").dropDuplicates(["id"]), words), "sets")
 
-    groups = members.select("id", F.col("id").alias("component"))
-    links = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
-    compared, before = None, None
-    for turn in count():
-        placed = filed.join(groups, "id").select("id", "n_shingles", "crowd", "component", F.explode("bands").alias("band"))
-        shares = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-        mixed = shares.groupBy("band").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("inside"), F.count("*").alias("groups"))
-        mixed = materialize(mixed.where("groups > 1"), "mixed")
-        size = mixed.agg(F.sum(F.col("all") * F.col("all") - F.col("inside")).alias("pairs"), F.sum("all").alias("members")).first()
-        placed = placed.join(mixed.select("band"), "band", "left_semi")
-        few = (size["pairs"] or 0) <= FEW_PAIRS * (size["members"] or 0)
-        if few or (before and 2 * size["pairs"] > before):
-            break
-        before = size["pairs"]
-        order = [F.col("crowd")] if turn == 0 else [F.xxhash64("id", F.lit(CENTRES * turn + i)) for i in range(CENTRES)]
-        drawn = [F.max(F.struct(o.alias("o"), "id", "n_shingles", "component"))["id"].alias(f"c{i}") for i, o in enumerate(order)]
-        centres = placed.groupBy("band").agg(*drawn).select("band", F.explode(F.array_distinct(F.array(*[f"c{i}" for i in range(len(order))]))).alias("id"))
-        found = materialize(_pairs(placed, centres.join(placed, ["band", "id"]), compared, percent), "pairs")
-        compared = found if compared is None else compared.union(found)
-        links = links.union(_confirmed(found, sets, percent))
-        groups = materialize(connected(members, links), "groups")
-        links = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
-
-    links = links.union(_confirmed(_pairs(placed, placed, compared, percent, once=True), sets, percent))
-    groups = connected(classes.select("id"), links).withColumnRenamed("id", "first_id")
+    buckets = filed.select("id", "n_shingles", "crowd", F.explode("bands").alias("band"))
+    centres = buckets.groupBy("band").agg(F.max(F.struct("crowd", "id"))["id"].alias("centre"), F.count("*").alias("members"))
+    placed = buckets.join(centres, "band")
+    first = placed.where("id <> centre").groupBy(F.col("centre").alias("a"), F.col("id").alias("b")).agg(F.max("members").alias("members"))
+    crowded = F.col("members") > FEW_MEMBERS
+    difference = F.when(crowded, F.concat(F.array_except("set_a", "set_b"), F.array_except("set_b", "set_a")))
+    compared = materialize(
+        _with_sets(first, sets).select(
+            "a", "b", _similar(percent).alias("similar"), F.size("set_a").alias("size_a"), F.size("set_b").alias("size_b"), difference.alias("difference")
+        ),
+        "compared",
+    )
+    links = compared.where("similar").select("a", "b")
+    groups = materialize(connected(members, links), "groups")
+    left = _pairs_of_small_buckets(placed.join(groups, "id"), percent).union(_pairs_of_crowded_buckets(compared, groups, percent)).distinct()
+    links = links.union(_with_sets(left, sets).where(_similar(percent)).select("a", "b"))
+    groups = connected(classes.select("id"), materialize(links, "links")).withColumnRenamed("id", "first_id")
     named = classes.select("n_shingles", "key_a", "key_b", F.col("id").alias("first_id")).join(groups, "first_id")
     result = sketches.select("id", "n_shingles", "key_a", "key_b").join(
         named.select("n_shingles", "key_a", "key_b", "component"), ["n_shingles", "key_a", "key_b"], "left"
