@@ -182,29 +182,33 @@ def _pairs_of_small_buckets(placed: DataFrame, percent: int) -> DataFrame:
     return met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
 
 
-def _pairs_of_crowded_buckets(compared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of members of different groups that can be similar by their differences from a
-    common centre.
+def _links_of_crowded_buckets(compared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Similar members of different groups, found by their differences from a common centre.
 
     Let D(x) be the differences of x from centre c, and r = (100 - percent) / (100 + percent).
-    Sets x and y are similar if they differ in at most r (|x| + |y|) items, and x is not
-    similar to c if D(x) has more than r (|x| + |c|). So D(x) and D(y) share more than
-    (|D(y)| - r |y| + r |c|) / 2 items, which is above zero, and all but that many of the
-    items of D(y) contain one of D(x).
+    Sets x and y are similar if they differ in at most r (|x| + |y|) items, which means that
+    D(x) and D(y) share at least t = (|D(x)| - r |x| + |D(y)| - r |y|) / 2 items. Where x is
+    not similar to c, t is above zero. With the items of a centre in order of frequency, the
+    rarest that both share is then among the first |D| - t + 1 of each. Shared items also
+    tell exactly how many items x and y differ in.
     """
-    crowded = compared.where(F.size("difference") > 0).join(groups, compared["b"] == groups["id"]).drop("id")
-    open_centres = crowded.where("not similar").select("a").distinct()
     r = (100 - percent) / (100 + percent)
-    shared = F.greatest(F.ceil((F.size("difference") - r * F.col("size_b") + r * F.col("size_a")) / 2 - 1e-6), F.lit(1))
-    items = crowded.join(open_centres, "a", "left_semi").select(
-        "a", "b", "similar", "component", (F.size("difference") - shared + 1).alias("needed"), F.explode("difference").alias("item")
-    )
+    differing = compared.where(F.size("difference") > 0).select("a", "b", "similar", "difference", F.size("difference").alias("d"), (F.size("difference") - r * F.col("size_b")).alias("excess"))
+    open_centres = differing.where("not similar").select("a").distinct()
+    crowded = differing.join(open_centres, "a", "left_semi").join(groups.withColumnRenamed("id", "b"), "b")
+    items = crowded.select("a", "b", "similar", "component", "d", "excess", F.explode("difference").alias("item"))
     counts = items.groupBy("a", "item").agg(F.count("*").alias("n"))
-    rarest = F.row_number().over(Window.partitionBy("a", "b").orderBy("n", "item"))
-    looked_up = items.join(counts, ["a", "item"]).withColumn("place", rarest).where("place <= needed").select("a", "item", "b", "component")
-    apart = items.where("not similar").select("a", "item", F.col("b").alias("other"), F.col("component").alias("theirs"))
-    met = looked_up.join(apart, ["a", "item"]).where("component <> theirs")
-    return met.select(F.least("b", "other").alias("a"), F.greatest("b", "other").alias("b"))
+    order = F.row_number().over(Window.partitionBy("a", "b").orderBy("n", "item"))
+    ranked = materialize(items.join(counts, ["a", "item"]).withColumn("place", order).where("n > 1").drop("n"), "differences")
+    x = ranked.where("not similar").select(*[F.col(c).alias(f"x_{c}") for c in ("a", "item", "b", "component", "d", "excess", "place")])
+    shared = F.greatest(F.ceil((F.col("excess") + F.col("x_excess")) / 2 - 1e-6), F.lit(1))
+    early = (F.col("place") <= F.col("d") - shared + 1) & (F.col("x_place") <= F.col("x_d") - shared + 1)
+    met = ranked.join(x, (F.col("a") == F.col("x_a")) & (F.col("item") == F.col("x_item")) & (F.col("component") != F.col("x_component")) & early)
+    pairs = met.select(F.col("a").alias("centre"), F.least("b", "x_b").alias("a"), F.greatest("b", "x_b").alias("b")).distinct()
+    for k in ("a", "b"):
+        side = crowded.select(F.col("a").alias("centre"), F.col("b").alias(k), F.col("difference").alias(f"d_{k}"), F.col("excess").alias(f"e_{k}"))
+        pairs = pairs.join(side, ["centre", k])
+    return pairs.where(2 * F.size(F.array_intersect("d_a", "d_b")) >= F.col("e_a") + F.col("e_b") - 1e-6).select("a", "b")
 
 
 def near_duplicates(
@@ -253,8 +257,8 @@ def near_duplicates(
     )
     links = compared.where("similar").select("a", "b")
     groups = materialize(connected(members, links), "groups")
-    left = _pairs_of_small_buckets(placed.join(groups, "id"), percent).union(_pairs_of_crowded_buckets(compared, groups, percent)).distinct()
-    links = links.union(_with_sets(left, sets).where(_similar(percent)).select("a", "b"))
+    left = _pairs_of_small_buckets(placed.join(groups, "id"), percent).distinct()
+    links = links.union(_with_sets(left, sets).where(_similar(percent)).select("a", "b")).union(_links_of_crowded_buckets(compared, groups, percent))
     groups = connected(classes.select("id"), materialize(links, "links")).withColumnRenamed("id", "first_id")
     named = classes.select("n_shingles", "key_a", "key_b", F.col("id").alias("first_id")).join(groups, "first_id")
     result = sketches.select("id", "n_shingles", "key_a", "key_b").join(
