@@ -24,6 +24,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from starloom.llm.text_arrays import mix, slices, span_hashes, utf8, white_space, word_spans
 
 SAMPLES = 128
+_TEXT_BYTES = 1 << 19
 _HEX_DIGITS = 4
 _SPACE = white_space()
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -114,8 +115,8 @@ def with_fingerprints(documents: DataFrame, columns: Mapping[str, str] | None =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, next(iter(columns))):
-                added = [pa.concat_arrays([fingerprints(p.column(c)) for p in slices(part, c)] or [pa.array([], pa.string())]) for c in columns]
+            for part in slices(batch, next(iter(columns)), _TEXT_BYTES):
+                added = [pa.concat_arrays([fingerprints(p.column(c)) for p in slices(part, c, _TEXT_BYTES)] or [pa.array([], pa.string())]) for c in columns]
                 yield pa.RecordBatch.from_arrays([*part.columns, *added], names=[*part.schema.names, *columns.values()])
 
     added = [StructField(new, StringType()) for new in columns.values()]
