@@ -25,6 +25,8 @@ from starloom.llm.text_arrays import slices
 from starloom.llm.word_tokens import WordEncoder, default_tokenizer
 
 WINDOW = 4096
+#: Text encoded at a time; a task's memory is some forty times as much.
+TEXT_BYTES = 6 << 20
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -178,13 +180,13 @@ def pack_documents(
         for batch in batches:
             kinds = [batch.schema.field("doc").type, pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
             schema = schema or pa.schema(zip(["doc", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"], kinds, strict=True))
-            for part in slices(batch, "text", 16 << 20):
+            for part in slices(batch, "text", TEXT_BYTES):
                 ids, bounds = encoder.encode(part.column("text"))
                 ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
                 bounds = (bounds + np.arange(len(bounds))).tolist()
                 for i, doc in enumerate(part.column("doc").to_pylist()):
                     emit(packer.add(doc, ids[bounds[i] : bounds[i + 1]].copy()))
-                    if len(rows) >= 4096:
+                    if len(rows) >= 1024:
                         yield flush()
         emit(packer.settle())
         if rows:
