@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 
 from starloom.llm import main_text, vector_search
@@ -34,6 +36,23 @@ def test_articles_of_several_containers_stay_whole(spark):
     assert {r.page_id: r.text for r in found} == dict.fromkeys(range(len(frames)), whole)
 
 
+def test_names_in_articles_do_not_cost_text():
+    """Headings name their sections, which says nothing about parts beside the article."""
+    long = ("A sentence about what this page is for. " * 9).strip()
+    page = f"""<article><h1>Title</h1><p title="it"s">{long}</p><h2 id="related-work">Related work</h2><p>{long}</p>
+<h2 id="search">Search</h2><p class="social-policy">Policy</p><section id="discussion"><h2>Discussion</h2><p>{long}</p></section>
+<div class="responses"><p>A reader likes this page a lot.</p></div><ol class="commentlist"><li>And so do I</li></ol>
+<div id="related"><a href="/1">Another page</a> <a href="/2">One more</a></div></article>"""
+    assert main_text.article(page, None) == "\n\n".join(["Title", long, "Related work", long, "Search", "Policy", "Discussion", long])
+
+
+def test_deep_nesting_takes_little_time():
+    started = time.perf_counter()
+    for element in ("<div>x", '<div class="comments">x', "<blockquote>x", "<ul><li>x"):
+        main_text.article(element * 5000, None)
+    assert time.perf_counter() - started < 4
+
+
 def test_nearest_vectors_against_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = (rng.normal(size=(12, 16))[rng.integers(0, 12, 900)] + 0.4 * rng.normal(size=(900, 16))).astype(np.float32)
