@@ -1,22 +1,25 @@
 """Find benchmark passages in documents, and drop the documents that hold too many.
 
-A benchmark item is a set of windows of consecutive words. Every window is filed under
-its longest word, which is rarely a common one, and the windows are broadcast as a hash
-table. Documents are scanned word by word; where a word is in the table, the words around
-it are compared with the windows filed there. So each word costs one lookup, and only
-real candidates are verified. The comparison uses no lambda, which keeps scan, lookup and
-comparison in one generated loop that never copies a document's words.
+A benchmark item is a set of windows of consecutive words. The hashes of all windows are
+broadcast as a hash table. Documents are scanned word by word: the words from each
+position on are hashed as one n-gram and looked up, and only where that hits are they
+compared with the window. So the time does not depend on how many items share a word. The
+comparison uses no lambda, which keeps scan, lookup and comparison in one generated loop
+that never copies a document's words.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: Most windows that are broadcast; a larger benchmark is joined by shuffling.
-BROADCAST_WINDOWS = 1_000_000
+#: Bytes of windows that are broadcast at a time; documents are scanned once for each
+#: such block of the benchmark.
+BLOCK_BYTES = 64 << 20
 
 
 def _words(text: Column) -> Column:
@@ -31,16 +34,28 @@ def benchmark_windows(benchmark: DataFrame, size: int, *, id_column: str = "item
     """Distinct windows of ``size`` words with the items that hold them.
 
     An item with fewer words is one window; one without words has none. ``key`` is the
-    hash of the window's longest word and ``at`` that word's place.
+    hash of the window.
     """
     items = benchmark.select(F.col(id_column).cast("string").alias("item"), _words(F.col(text_column)).alias("item_words"))
     starts = items.where("size(item_words) > 0").select("item", "item_words", F.explode(F.expr(f"sequence(1, greatest(size(item_words) - {size - 1}, 1))")).alias("first"))
     windows = starts.select("item", F.expr(f"slice(item_words, first, {size})").alias("window"))
-    windows = windows.groupBy("window").agg(F.collect_set("item").alias("items"))
-    longest = F.expr("array_max(transform(window, (w, i) -> struct(char_length(w) as n, w as word, -i as place)))")
-    return windows.withColumn("longest", longest).select(
-        F.xxhash64("longest.word").alias("key"), (-F.col("longest.place")).alias("at"), "window", "items"
-    )
+    return windows.groupBy("window").agg(F.collect_set("item").alias("items")).select(F.xxhash64("window").alias("key"), "window", "items")
+
+
+def _hits(rows: DataFrame, windows: DataFrame) -> DataFrame:
+    """Where windows occur: ``id``, ``text_key``, ``first`` word, ``length`` and ``items``."""
+    sizes = F.octet_length(F.array_join("window", " ")) + F.octet_length(F.array_join("items", " ")) + 64
+    found = windows.agg(F.sum(sizes).alias("bytes"), F.collect_set(F.size("window")).alias("lengths")).first()
+    # Without windows one empty block is left, so that the result has its columns.
+    blocks, lengths = -(-(found["bytes"] or 1) // BLOCK_BYTES), sorted(found["lengths"]) or [1]
+    places = rows.select("id", "text_key", "words", F.posexplode("words").alias("first", "word")).drop("word")
+    keys = [F.when(F.col("first") + n <= F.size("words"), F.xxhash64(F.slice("words", F.col("first") + 1, n))) for n in lengths]
+    places = places.withColumn("key", keys[0] if len(keys) == 1 else F.explode(F.array(*keys)))
+    hits = []
+    for block in range(blocks):
+        part = windows.where(F.pmod("key", F.lit(blocks)) == block) if blocks > 1 else windows
+        hits.append(places.join(F.broadcast(part), "key").where(F.slice("words", F.col("first") + 1, F.size("window")) == F.col("window")))
+    return reduce(DataFrame.unionAll, hits).select("id", "text_key", "first", F.size("window").alias("length"), "items")
 
 
 def contamination(
@@ -57,20 +72,11 @@ def contamination(
     ``contaminated`` (some word is hit, and at least ``percent`` per cent of them).
 
     Null and empty texts have no words. Rows with a null or repeated id are judged by
-    their own text. Without benchmark text nothing is hit. Other columns are ignored.
+    their own text. Texts are scanned whole, whatever their length. Without benchmark text
+    nothing is hit, and an empty table gives no rows. Other columns are ignored.
     """
-    windows = benchmark_windows(benchmark, size)
-    if windows.count() <= BROADCAST_WINDOWS:
-        windows = F.broadcast(windows)
     rows = documents.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_key"), _words(F.col(text_column)).alias("words"))
-    scanned = rows.select("id", "text_key", "words", F.posexplode("words").alias("i", "word")).withColumn("key", F.xxhash64("word"))
-    first = F.col("i") - F.col("at")
-    hits = (
-        scanned.join(windows, "key")
-        .where((first >= 0) & (first + F.size("window") <= F.size("words")))
-        .where(F.slice("words", first + 1, F.size("window")) == F.col("window"))
-        .select("id", "text_key", first.alias("first"), F.size("window").alias("length"), "items")
-    )
+    hits = _hits(rows, benchmark_windows(benchmark, size))
     covered = (
         hits.select("id", "text_key", F.explode(F.sequence("first", F.col("first") + F.col("length") - 1)).alias("word"))
         .distinct()

@@ -156,6 +156,34 @@ def test_benchmark_passages_are_found(spark, documents, nothing):
     assert not any(r.contaminated for r in decontaminate.contamination(documents, benchmark.limit(0)).collect())
 
 
+def test_benchmark_passages_match_brute_force(spark, monkeypatch):
+    """Many items share their longest word, some are short, and the benchmark has several blocks."""
+    rng = random.Random(11)
+
+    def words(n):
+        return [rng.choice(["a", "b", "Ça", "verylongsharedword"]) for _ in range(n)]
+
+    items = {i: words(rng.choice([3, 5, 15, 20, 40])) for i in range(60)}
+    texts = [words(rng.randint(0, 60)) for _ in range(60)]
+    texts = [t[:20] + items[i][:25] + t[20:] if i % 3 == 0 else t for i, t in enumerate(texts)]
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 20_000)
+    benchmark = spark.createDataFrame([(i, ", ".join(w)) for i, w in items.items()], "item_id long, text string")
+    documents = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r for r in decontaminate.contamination(documents, benchmark).collect()}
+    for i, text in enumerate(texts):
+        hit, names = set(), set()
+        for name, item in items.items():
+            n = min(13, len(item))
+            windows = {tuple(item[k : k + n]) for k in range(len(item) - n + 1)}
+            for k in range(len(text) - n + 1):
+                if tuple(text[k : k + n]) in windows:
+                    hit.update(range(k, k + n))
+                    names.add(str(name))
+        row = found[i]
+        assert (row.n_words, row.n_hit, row["items"]) == (len(text), len(hit), sorted(names))
+        assert row.contaminated == (bool(hit) and 20 * len(hit) >= len(text))
+
+
 def _luhn(digits: str) -> bool:
     return sum(int(c) if i % 2 == 0 else sum(map(int, str(2 * int(c)))) for i, c in enumerate(reversed(digits))) % 10 == 0
 
