@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.text_arrays import slices
+from starloom.llm.text_arrays import free_name, slices
 
 UNKNOWN = "und"
 SEGMENT = 256
@@ -206,18 +206,20 @@ def predict_languages(
 
     The score is the share of bits saved against the second-best language. A text that
     is null or has no letter gets ``und`` and 0. All other columns and all rows are kept;
-    existing columns with the names of the new ones are replaced.
+    existing columns with the names of the new ones are replaced. An empty table stays
+    empty, texts are parsed whole, and of equally good languages the first by name wins.
     """
     kept = [c for c in documents.columns if c not in (language, score)]
-    source = documents.select(*kept, F.col(text_column).alias("__text"))
+    text = free_name(documents, "text_to_parse")
+    source = documents.select(*kept, F.col(text_column).alias(text))
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         codes = model.codes()
         for batch in batches:
-            for rows in slices(batch, "__text"):
-                texts = [t or "" for t in rows.column("__text").to_pylist()]
+            for rows in slices(batch, text):
+                texts = [t or "" for t in rows.column(text).to_pylist()]
                 found, letters = phrase_bits(model, codes, texts)
                 if model.languages:
                     best = found.argmin(axis=1)

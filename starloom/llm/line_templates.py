@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.text_arrays import free_name
 from starloom.session import materialize
 
 FIELD = "<*>"
@@ -195,7 +196,7 @@ def drop_recurring_lines(
     Lines are separated by \\n; a line is compared by its tokens, with numbers as fields.
     Every row and every other column is kept. A null or empty text stays as it is, and a
     text of which nothing is left becomes empty. Rows with a null or repeated id are
-    treated by their own text.
+    treated by their own text. Texts are read whole; an empty table stays empty.
     """
     texts = documents.select(F.col(text_column).alias("text"))
     found = recurring_lines(texts, min_documents=min_documents, similarity=similarity)
@@ -207,9 +208,10 @@ def drop_recurring_lines(
             kept.append("\n".join(x for x in text.split("\n") if line_key(masked(x)) not in gone) if gone else text)
         return pd.Series(kept, dtype=object)
 
-    gone = found.groupBy(F.col("key").alias("__key")).agg(F.collect_set("line").alias("__gone"))
-    rows = documents.join(gone, F.xxhash64(documents[text_column]) == gone["__key"], "left")
-    changed = F.when(F.col("__gone").isNotNull(), F.pandas_udf(drop, "string")(text_column, "__gone")).otherwise(F.col(text_column))
+    key, lines = free_name(documents, "text_key"), free_name(documents, "lines_to_drop")
+    gone = found.groupBy(F.col("key").alias(key)).agg(F.collect_set("line").alias(lines))
+    rows = documents.join(gone, F.xxhash64(documents[text_column]) == gone[key], "left")
+    changed = F.when(F.col(lines).isNotNull(), F.pandas_udf(drop, "string")(text_column, lines)).otherwise(F.col(text_column))
     return rows.withColumn(text_column, changed).select(*documents.columns)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,8 +62,15 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), digest.alias("items_sha256"), "contaminated")
 
 
-def pseudonymised_documents(spark: SparkSession, folder: str, key: str = "corpus-pseudonyms-1") -> DataFrame:
-    """Every document with its personal data replaced by pseudonyms under ``key``."""
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced by pseudonyms.
+
+    Their secret key is the environment variable ``PSEUDONYM_KEY`` of the process that
+    starts the job; without it the job fails.
+    """
+    key = os.environ.get("PSEUDONYM_KEY")
+    if not key:
+        raise RuntimeError("no key for pseudonyms: set PSEUDONYM_KEY")
     return pii.pseudonymise(_table(spark, folder, "documents").select("doc_id", "text"), key)
 
 

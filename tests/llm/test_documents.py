@@ -222,6 +222,27 @@ def test_pseudonyms_of_national_notations(spark):
     assert new[11] == new[12].replace(" ", "")
 
 
+def test_ordinary_numbers_stay(spark):
+    """All values are made up, or published examples of their format."""
+    ordinary = ["123 456 789 people", "123.456.789 euros", "0.123 456 7890", "pages 101-120-130", "ISBN 9783161484100", "at 1700000000123", "4539148803436468", "DE89370400440532013001", "std::vector", "12:30:45", "May 2024"]
+    private = ["3714 496353 98431", "5551234567", "555-123-4567", "3 May 1984", "December 24, 1999", "3 de mayo de 1984", "2001:db8::ff00:42:8329", "2001:0db8:0000:0000:0000:ff00:0042:8329"]
+    rows = spark.createDataFrame([(i, f"So {x} is it", "mine") for i, x in enumerate(ordinary + private)], "doc_id long, text string, found string")
+    result = pii.pseudonymise(rows, "secret")
+    found = {r.doc_id: r for r in result.collect()}
+    assert result.columns == [*rows.columns, "n_replaced"] and {r.found for r in found.values()} == {"mine"}
+    assert [found[i].text[3:-6] for i in range(len(ordinary))] == ordinary
+    new = [found[i].text[3:-6] for i in range(len(ordinary), len(found))]
+    assert all(a != b for a, b in zip(private, new, strict=True)) and {found[i].n_replaced for i in range(len(ordinary), len(found))} == {1}
+    assert _luhn(new[0].replace(" ", "")) and re.fullmatch(r"[0-9]+ [A-Z][a-z]+ [0-9]{4}", new[3]) and re.fullmatch(r"[0-9]+ de [a-z]+ de [0-9]{4}", new[5])
+
+
+def test_clashing_column_names(spark):
+    names = ["text_to_parse", "lines_to_drop", "text_key", "language", "language_score", "lang"]
+    rows = spark.createDataFrame([(1, "some words here", *names)], "doc_id long, text string, " + ", ".join(f"{n} string" for n in names))
+    for stage in (corpus_pipeline.known_language, corpus_pipeline.without_boilerplate):
+        assert stage(spark, rows, "").collect() == rows.collect()
+
+
 def test_digits_are_permuted_one_to_one(spark):
     codes = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("n"))
     assert codes.select(pii.permuted_digits(F.col("n"), "k").alias("p")).distinct().where("length(p) = 3").count() == 1000
