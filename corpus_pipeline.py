@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.llm import decontaminate, language_id, line_templates, near_dup, packing
+from starloom.llm.text_arrays import free_name
 from starloom.session import materialize
 
 
@@ -19,8 +20,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Where no document is labelled, no language is known and every text with a letter stays.
     """
     model = language_id.fit_languages(docs)
-    found = language_id.predict_languages(docs, model, language="__language", score="__score")
-    return found.where((found["__language"] != language_id.UNKNOWN) | found["text"].rlike(r"\p{L}")).select(*docs.columns)
+    language, score = free_name(docs, "language"), free_name(docs, "language_score")
+    found = language_id.predict_languages(docs, model, language=language, score=score)
+    return found.where((found[language] != language_id.UNKNOWN) | found["text"].rlike(r"\p{L}")).select(*docs.columns)
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
