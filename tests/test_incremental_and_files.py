@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from starloom.plans import banking, incremental, jobs
 from starloom.plans.warehouse import LOAD_ORDER
 from starloom.sources import files
 from starloom.sources.raw import read_source
+from starloom.sources.schemas import COUNTRY_INDICATORS
 from starloom.sources.versions import StoredTables
 from starloom.streaming import contacts as stream_contacts
 
@@ -128,6 +131,23 @@ def test_merged_contacts_ignore_order_and_replay(spark, contacts, scratch):
     assert same(got.select("contact_id", "landed_at", "deliveries"), want)
 
 
+def bytes_read(spark) -> int:
+    return sum(s.getBytesRead() for s in spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+
+def test_json_arrays_are_read_once_and_numbers_stay_as_written(spark, scratch):
+    # Values made up for the test: numbers in every notation, and texts that look like them.
+    values = ["1.10", "1e5", "-0.0", "123456789012345678901234567890.50", 'a "7", b', "x\\", "007", None]
+    years = [{"year": "2001", "value": v} for v in values * 200]
+    rows = spark.createDataFrame([("A", "5, 6", [{"indicator_code": "1", "indicator_name": None, "years": years}])], COUNTRY_INDICATORS)
+    files.write_json_arrays(rows, f"{scratch}/arrays", 1)
+    size = sum(f.stat().st_size for f in Path(f"{scratch}/arrays").glob("part-*"))
+    before = bytes_read(spark)
+    got = files.read_indicators_json(spark, f"{scratch}/arrays", multi_line=True).collect()
+    assert bytes_read(spark) - before < 3 * size
+    assert got == rows.collect()
+
+
 def test_sink_headers_lose_quotes_and_dots(spark):
     df = spark.createDataFrame([(1, 2, 3)], ['"a"', "b.c", "default"])
     assert sanitize_sink_columns(df).columns == ["a", "b_c", "default"]
