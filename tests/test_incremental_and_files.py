@@ -148,6 +148,13 @@ def test_json_arrays_are_read_once_and_numbers_stay_as_written(spark, scratch):
     assert got == rows.collect()
 
 
+def test_equal_documents_spread_over_json_files(spark, scratch):
+    rows = spark.createDataFrame([("A", "a", [])] * 8, COUNTRY_INDICATORS).coalesce(1)
+    files.write_json_arrays(rows, scratch + "/arrays", 4)
+    found = files.read_indicators_json(spark, scratch + "/arrays", multi_line=True).groupBy(F.input_file_name()).count().collect()
+    assert [r["count"] for r in found] == [2] * 4
+
+
 def test_sink_headers_lose_quotes_and_dots(spark):
     df = spark.createDataFrame([(1, 2, 3)], ['"a"', "b.c", "default"])
     assert sanitize_sink_columns(df).columns == ["a", "b_c", "default"]
