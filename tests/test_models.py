@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from starloom.plans import models
+from starloom.plans import banking, models, quality
 from starloom.sources.raw import read_source
 
 
+def same(a, b) -> bool:
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
 def test_propensity_scores_later_calls_with_useful_probabilities(spark, data_dir):
     raw = read_source(spark, f"{data_dir}/sf0.01", "bank_contacts")
     scores, _ = models.subscription_propensity(raw)
@@ -63,3 +67,11 @@ def test_segments_separate_behaviour(spark, data_dir):
         between = report.agg(F.sum(F.col("contacts") * (F.col(f"mean_{name}") - mean) ** 2) / F.sum("contacts")).first()[0]
         explained += between / spread / 4
     assert explained >= 0.25
+
+
+def test_current_contacts_move_only_the_columns_asked_for(spark, data_dir):
+    raw = read_source(spark, f"{data_dir}/sf0.001", "bank_contacts")
+    current = models.current_clean_contacts(raw, ("contact_id", "subscribed"))
+    assert current.count() == raw.select("contact_id").distinct().count()
+    plan = current._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate [" in line and "balance" in line]
