@@ -69,6 +69,19 @@ def test_segments_separate_behaviour(spark, data_dir):
     assert explained >= 0.25
 
 
+def test_models_move_and_keep_few_columns_and_rows_at_once(spark, data_dir, monkeypatch):
+    raw = read_source(spark, f"{data_dir}/sf0.001", "bank_contacts")
+    narrow = models.segment_contacts(raw)
+    assert narrow.columns == ["contact_id", "subscribed", *models.SEGMENT_FEATURES]
+    assert same(narrow, models.current_clean_contacts(raw).select(*narrow.columns))
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 500)
+    parts = []
+    fit = models.KMeans.fit
+    monkeypatch.setattr(models.KMeans, "fit", lambda self, rows: parts.append(rows.rdd.getNumPartitions()) or fit(self, rows))
+    models.fit_segments(narrow, k=3)
+    assert parts == [-(-narrow.count() // 500)]
+
+
 def test_current_contacts_move_only_the_columns_asked_for(spark, data_dir):
     raw = read_source(spark, f"{data_dir}/sf0.001", "bank_contacts")
     current = models.current_clean_contacts(raw, ("contact_id", "subscribed"))
