@@ -166,6 +166,13 @@ def test_equal_documents_spread_over_json_files(spark, scratch):
     assert [r["count"] for r in found] == [2] * 4
 
 
+def test_delimited_files_are_cut_without_moving_rows(spark, scratch):
+    rows = spark.range(100).select(F.col("id").cast("string").alias("a")).coalesce(1)
+    files.write_delimited(rows, f"{scratch}/csv", rows_per_file=30)
+    assert len(list(Path(f"{scratch}/csv").glob("part-*"))) == 4
+    assert spark.read.option("header", "true").csv(f"{scratch}/csv").count() == 100
+
+
 def test_sink_headers_lose_quotes_and_dots(spark):
     df = spark.createDataFrame([(1, 2, 3)], ['"a"', "b.c", "default"])
     assert sanitize_sink_columns(df).columns == ["a", "b_c", "default"]
