@@ -82,6 +82,17 @@ def test_models_move_and_keep_few_columns_and_rows_at_once(spark, data_dir, monk
     assert parts == [-(-narrow.count() // 500)]
 
 
+def test_late_report_tells_rows_apart_without_moving_their_columns(spark, data_dir):
+    raw = read_source(spark, f"{data_dir}/sf0.001", "bank_contacts")
+    # Rows made up for the test: they differ only in which of two cells is null.
+    row = raw.limit(1).localCheckpoint()
+    left, right = (row.withColumns({a: F.lit("x"), b: F.lit(None).cast("string")}) for a, b in (("job", "education"), ("education", "job")))
+    report = banking.late_contact_report(left.unionByName(right).unionByName(right))
+    assert [(r.rows, r.repeated_rows) for r in report.collect()] == [(3, 1)]
+    plan = banking.late_contact_report(raw)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate [" in line and "balance" in line]
+
+
 def test_current_contacts_move_only_the_columns_asked_for(spark, data_dir):
     raw = read_source(spark, f"{data_dir}/sf0.001", "bank_contacts")
     current = models.current_clean_contacts(raw, ("contact_id", "subscribed"))
