@@ -93,6 +93,15 @@ def test_late_report_tells_rows_apart_without_moving_their_columns(spark, data_d
     assert not [line for line in plan.splitlines() if "Aggregate [" in line and "balance" in line]
 
 
+def test_profile_counts_a_bounded_number_of_rows_per_task(spark, data_dir, monkeypatch):
+    raw = read_source(spark, f"{data_dir}/sf0.001", "bank_contacts")
+    whole = quality.column_profile(raw, "t").localCheckpoint()
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 1000)
+    dealt = quality.column_profile(raw, "t")
+    assert "Repartition" in dealt._jdf.queryExecution().optimizedPlan().toString()
+    assert same(dealt, whole)
+
+
 def test_current_contacts_move_only_the_columns_asked_for(spark, data_dir):
     raw = read_source(spark, f"{data_dir}/sf0.001", "bank_contacts")
     current = models.current_clean_contacts(raw, ("contact_id", "subscribed"))
