@@ -32,6 +32,8 @@ REGISTERS = 97  # prime, so that a start and a stride give a permutation of the
 BANDS, ROWS = 24, 4
 #: Members up to which a bucket's groups are compared member by member.
 FEW_MEMBERS = 16
+#: Hashed ids are marked in bitmaps of 4 KB, which are 8 MB together at most.
+ID_SLOTS, BITMAP_SLOTS = 1 << 26, 1 << 15
 _CODES, _SPACE = lower_ascii_codes(), white_space()
 
 
@@ -136,6 +138,20 @@ def _sets(documents: DataFrame, words: int) -> DataFrame:
     return documents.mapInArrow(run, f"id {id_type}, items array<long>")
 
 
+def _of_members(documents: DataFrame, members: DataFrame) -> DataFrame:
+    """One row for each document whose id is in ``members``.
+
+    Bitmaps of the members' hashed ids rule out nearly all others where they are read, so
+    that only texts of members are shuffled, however many members there are.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(ID_SLOTS))
+    block, bit = F.floor(slot / BITMAP_SLOTS), (slot % BITMAP_SLOTS).cast("int")
+    marks = members.groupBy(block.alias("block")).agg(F.bitmap_construct_agg(bit).alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = documents.join(F.broadcast(marks), (block == F.col("block")) & (F.getbit(byte, bit % 8) == 1), "left_semi")
+    return marked.join(members, "id", "left_semi").dropDuplicates(["id"])
+
+
 def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs (a, b) with both sets and the size of their intersection."""
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("items").alias("set_a")), "a").join(
@@ -241,7 +257,7 @@ def near_duplicates(
         buckets.join(crowds, "band").groupBy("id", "n_shingles").agg(F.collect_list("band").alias("bands"), F.sum("members").alias("crowd")), "filed"
     )
     members = filed.select("id")
-    sets = materialize(_sets(source.join(members, "id", "left_semi").dropDuplicates(["id"]), words), "sets")
+    sets = materialize(_sets(_of_members(source, members), words), "sets")
 
     buckets = filed.select("id", "n_shingles", "crowd", F.explode("bands").alias("band"))
     centres = buckets.groupBy("band").agg(F.max(F.struct("crowd", "id"))["id"].alias("centre"), F.count("*").alias("members"))

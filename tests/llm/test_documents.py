@@ -99,6 +99,20 @@ def test_repeated_bytes_are_removed(documents, nothing):
     assert suffix_dedup.remove_repeats(nothing).count() == 0
 
 
+def test_only_texts_of_members_are_shuffled(spark):
+    documents = spark.range(6000).select((F.col("id") % 3000).alias("id"), F.lit("some text").alias("text"))
+    members = spark.range(0, 3000, 10)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = near_dup._of_members(documents, members)
+        assert sorted(r.id for r in found.collect()) == list(range(0, 3000, 10))
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("LeftSemi") == 2 and "strategy=broadcast" in plan
+
+
 def test_near_duplicates_match_all_pairs(documents, nothing):
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
