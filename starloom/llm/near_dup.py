@@ -188,6 +188,20 @@ def connected(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return nodes.join(found, nodes["id"] == found["a"], "left").select("id", F.coalesce("component", "id").alias("component"))
 
 
+def _merged_centres(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Centres that can do without their own comparisons, as (centre, reference).
+
+    A centre that is similar to one with more company, which it meets in another bucket,
+    leaves its buckets to that one. Most members of a large group are then compared with
+    one text, in however many buckets they lie.
+    """
+    own = placed.select(F.col("centre").alias("b")).distinct()
+    met = placed.where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b"), "top", "crowd").join(own, "b")
+    above = met.where(F.col("top") > F.struct("crowd", F.col("b").alias("id"))).select("a", "b", "top").distinct()
+    near = _with_sets(above, sets).where(_similar(percent))
+    return near.groupBy(F.col("b").alias("centre")).agg(F.max("top")["id"].alias("reference"))
+
+
 def _pairs_of_small_buckets(placed: DataFrame, percent: int) -> DataFrame:
     """Pairs of members of different groups, neither of them the bucket's centre. Sets whose
     sizes alone rule out the similarity are left out."""
@@ -204,18 +218,27 @@ def _links_of_crowded_buckets(compared: DataFrame, groups: DataFrame, percent: i
     Let D(x) be the differences of x from centre c, and r = (100 - percent) / (100 + percent).
     Sets x and y are similar if they differ in at most r (|x| + |y|) items, which means that
     D(x) and D(y) share at least t = (|D(x)| - r |x| + |D(y)| - r |y|) / 2 items. Where x is
-    not similar to c, t is above zero. With the items of a centre in order of frequency, the
-    rarest that both share is then among the first |D| - t + 1 of each. Shared items also
-    tell exactly how many items x and y differ in.
+    not similar to c, t is above zero. With the items of a centre in a fixed order, the first
+    that both share is then among the first |D| - t + 1 of each. Items that the centre lacks
+    come first, the rarest before the others, and then those that only the centre has.
+    Shared items also tell exactly how many items x and y differ in.
+
+    As y is no larger than 100 |x| / percent and D(y) holds t items, t is at least
+    |D(x)| - r |x| (1 + 100 / percent) for any y. So about a quarter of |x| items are enough
+    at 80 per cent, however far x is from the centre.
     """
     r = (100 - percent) / (100 + percent)
-    differing = compared.where(F.size("difference") > 0).select("a", "b", "similar", "difference", F.size("difference").alias("d"), (F.size("difference") - r * F.col("size_b")).alias("excess"))
+    d, size = F.size("difference"), F.col("size_b")
+    least = F.greatest(F.ceil(d - r * (1 + 100 / percent) * size - 1e-6), F.lit(1))
+    differing = compared.where(d > 0).select("a", "b", "similar", "difference", "added", d.alias("d"), (d - r * size).alias("excess"), (d - least + 1).alias("needed"))
     open_centres = differing.where("not similar").select("a").distinct()
     crowded = differing.join(open_centres, "a", "left_semi").join(groups.withColumnRenamed("id", "b"), "b")
-    items = crowded.select("a", "b", "similar", "component", "d", "excess", F.explode("difference").alias("item"))
+    first = F.slice("difference", F.lit(1), F.greatest("added", "needed").cast("int"))
+    items = crowded.select("a", "b", "similar", "component", "d", "excess", "added", F.posexplode(first).alias("at", "item"))
     counts = items.groupBy("a", "item").agg(F.count("*").alias("n"))
-    order = F.row_number().over(Window.partitionBy("a", "b").orderBy("n", "item"))
-    ranked = materialize(items.join(counts, ["a", "item"]).withColumn("place", order).where("n > 1").drop("n"), "differences")
+    lacking = F.col("at") >= F.col("added")
+    order = F.row_number().over(Window.partitionBy("a", "b").orderBy(lacking, F.when(~lacking, F.col("n")), "item"))
+    ranked = materialize(items.join(counts, ["a", "item"]).withColumn("place", order).where("n > 1").drop("n", "at", "added"), "differences")
     x = ranked.where("not similar").select(*[F.col(c).alias(f"x_{c}") for c in ("a", "item", "b", "component", "d", "excess", "place")])
     shared = F.greatest(F.ceil((F.col("excess") + F.col("x_excess")) / 2 - 1e-6), F.lit(1))
     early = (F.col("place") <= F.col("d") - shared + 1) & (F.col("x_place") <= F.col("x_d") - shared + 1)
@@ -260,14 +283,23 @@ def near_duplicates(
     sets = materialize(_sets(_of_members(source, members), words), "sets")
 
     buckets = filed.select("id", "n_shingles", "crowd", F.explode("bands").alias("band"))
-    centres = buckets.groupBy("band").agg(F.max(F.struct("crowd", "id"))["id"].alias("centre"), F.count("*").alias("members"))
-    placed = buckets.join(centres, "band")
-    first = placed.where("id <> centre").groupBy(F.col("centre").alias("a"), F.col("id").alias("b")).agg(F.max("members").alias("members"))
+    centres = buckets.groupBy("band").agg(F.max(F.struct("crowd", "id")).alias("top"), F.count("*").alias("members"))
+    placed = buckets.join(centres, "band").withColumn("centre", F.col("top.id"))
     crowded = F.col("members") > FEW_MEMBERS
-    difference = F.when(crowded, F.concat(F.array_except("set_a", "set_b"), F.array_except("set_b", "set_a")))
+    nearest = materialize(_merged_centres(placed.where(crowded), sets, percent), "centres")
+    reference = F.when(crowded, F.col("reference"))
+    compared_with = placed.join(nearest, "centre", "left").select("id", "members", F.coalesce(reference, "centre").alias("centre"))
+    first = compared_with.where("id <> centre").groupBy(F.col("centre").alias("a"), F.col("id").alias("b")).agg(F.max("members").alias("members"))
+    added = F.array_except("set_b", "set_a")
+    difference = F.when(crowded, F.concat(added, F.sort_array(F.array_except("set_a", "set_b"))))
     compared = materialize(
         _with_sets(first, sets).select(
-            "a", "b", _similar(percent).alias("similar"), F.size("set_a").alias("size_a"), F.size("set_b").alias("size_b"), difference.alias("difference")
+            "a",
+            "b",
+            _similar(percent).alias("similar"),
+            F.size("set_b").alias("size_b"),
+            difference.alias("difference"),
+            (F.size("set_b") - F.col("common")).alias("added"),
         ),
         "compared",
     )

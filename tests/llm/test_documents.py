@@ -141,6 +141,32 @@ def test_crowded_buckets_lose_no_link(spark):
     assert {r.component_id for r in found} == {0}
 
 
+def test_copies_are_compared_with_few_centres(spark, monkeypatch):
+    """Near copies of one text share many buckets, but one comparison settles most of them."""
+    rng, words, rows = random.Random(4), [f"w{i}" for i in range(150)], []
+    for k in range(400):
+        copy = list(words)
+        for i in range(rng.randint(1, 20)):
+            copy[rng.randrange(150)] = f"x{k}y{i}"
+        rows.append((k, " ".join(copy)))
+    stored, materialize = {}, near_dup.materialize
+
+    def keep(table, name):
+        return stored.setdefault(name, materialize(table, name)) if name == "compared" else materialize(table, name)
+
+    monkeypatch.setattr(near_dup, "materialize", keep)
+    found = {r.doc_id: r.component_id for r in near_dup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    sets = {k: set(zip(t.split()[:-1], t.split()[1:], strict=True)) for k, t in rows}
+    group = {k: k for k in sets}
+    for a in sets:
+        for b in range(a):
+            if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = {k: low if v == high else v for k, v in group.items()}
+    assert found == group
+    assert stored["compared"].where("difference is not null").count() < 1.5 * len(rows)
+
+
 def test_lines_with_a_recurring_template_go(spark, nothing):
     rng = random.Random(5)
     rows = [(i, f"{_text(rng, 9)}\nPrinted on page {i} of the big book\n{_text(rng, 8)}", "x", None, None) for i in range(20)]
