@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.text_arrays import free_name
+from starloom.llm.text_arrays import free_name, slices
 from starloom.session import materialize
 
 FIELD = "<*>"
@@ -33,6 +33,8 @@ _DIGIT = re.compile("[0-9]")
 LEADING = 2
 #: Share of common lines in the characters of a text from which on it counts as a copy.
 COPIED = 0.8
+#: Texts whose lines are Python objects at the same time when their surroundings are found.
+LOOK_TEXTS = 500
 
 
 def masked(line: str) -> str:
@@ -97,8 +99,9 @@ def _line_counts(documents: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts: Counter = Counter()
-            for text in batch.column("text").to_pylist():
-                counts.update(set(_lines(text)))
+            for part in slices(batch, "text"):
+                for text in part.column("text").to_pylist():
+                    counts.update(set(_lines(text)))
             lines = list(counts)
             columns = [[_leaf(x) for x in lines], lines, list(counts.values())]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _COUNTS.types, strict=True)], schema=_COUNTS)
@@ -159,30 +162,34 @@ def surroundings(lines: list[tuple[int | None, int, int]]) -> list[int | None]:
     return found
 
 
-def recurring_lines(documents: DataFrame, *, min_documents: int, similarity: float) -> DataFrame:
-    """Per text, by its ``key``, the keys of its ``line``s whose template recurs."""
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Key and length of every line of each text."""
+    for batch in batches:
+        for part in slices(batch, "text"):
+            lines = [[{"line": line_key(m), "size": len(m)} for m in _lines(text)] for text in part.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(lines, _LINES)], names=["key", "lines"])
 
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lines = [[{"line": line_key(m), "size": len(m)} for m in _lines(text)] for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(lines, _PLACES)], names=["key", "lines"])
 
-    def look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for key, lines in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                own = [(x["template"], x["line"], x["size"]) for x in lines]
-                rows += {(key, line, template, a) for (template, line, _), a in zip(own, surroundings(own), strict=True) if template is not None}
-            columns = zip(*rows, strict=True) if rows else [[]] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["key", "line", "template", "around"])
+def _look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The common lines of each text with what stands around them."""
+    for part in (batch.slice(at, LOOK_TEXTS) for batch in batches for at in range(0, batch.num_rows, LOOK_TEXTS)):
+        rows = []
+        for key, lines in zip(*(c.to_pylist() for c in part.columns), strict=True):
+            own = [(x["template"], x["line"], x["size"]) for x in lines]
+            rows += {(key, line, template, a) for (template, line, _), a in zip(own, surroundings(own), strict=True) if template is not None}
+        columns = zip(*rows, strict=True) if rows else [[]] * 4
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["key", "line", "template", "around"])
 
+
+def recurring_lines(documents: DataFrame, *, min_documents: int, similarity: float) -> DataFrame:
+    """Per text, by its ``key``, the keys of its ``line``s whose template recurs."""
     common = common_lines(documents, min_documents=min_documents, similarity=similarity)
     keyed = documents.select(F.xxhash64("text").alias("key"), "text").where("text != ''")
-    texts = keyed.mapInArrow(places, "key long, lines array<struct<line: long, size: int>>").dropDuplicates(["key"])
+    texts = keyed.mapInArrow(_places, "key long, lines array<struct<line: long, size: int>>").dropDuplicates(["key"])
     placed = texts.select("key", F.posexplode("lines").alias("at", "x")).select("key", "at", "x.line", "x.size").join(common, "line", "left")
     ordered = placed.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("at", "template", "line", "size"))).alias("lines"))
     with_common = ordered.where(F.exists("lines", lambda x: x["template"].isNotNull()))
-    found = materialize(with_common.mapInArrow(look_around, "key long, line long, template long, around long"), "surroundings")
+    found = materialize(with_common.mapInArrow(_look_around, "key long, line long, template long, around long"), "surroundings")
     enough = found.select("template", "around").distinct().groupBy("template").count().where(F.col("count") >= min_documents)
     return found.join(enough, "template", "left_semi").select("key", "line")
 
@@ -216,4 +223,4 @@ def drop_recurring_lines(
 
 
 _COUNTS = pa.schema([("leaf", pa.string()), ("line", pa.string()), ("documents", pa.int64())])
-_PLACES = pa.list_(pa.struct([("line", pa.int64()), ("size", pa.int32())]))
+_LINES = pa.list_(pa.struct([("line", pa.int64()), ("size", pa.int32())]))

@@ -9,6 +9,7 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -167,6 +168,14 @@ def test_copies_are_compared_with_few_centres(spark, monkeypatch):
     assert stored["compared"].where("difference is not null").count() < 1.5 * len(rows)
 
 
+def test_line_tables_are_made_from_a_few_texts_at_a_time():
+    texts = pa.array(["a line of text\n" * 50] * 5000)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(5000), pa.int64()), texts], names=["key", "text"])
+    parts = list(line_templates._places([batch]))
+    assert sum(p.num_rows for p in parts) == 5000
+    assert max(len(p.column("lines").flatten()) for p in parts) < 50_000
+
+
 def test_lines_with_a_recurring_template_go(spark, nothing):
     rng = random.Random(5)
     rows = [(i, f"{_text(rng, 9)}\nPrinted on page {i} of the big book\n{_text(rng, 8)}", "x", None, None) for i in range(20)]
